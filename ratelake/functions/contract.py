@@ -8,6 +8,8 @@ after the value are all rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,23 +48,27 @@ def _is_number(v: Column, name: str) -> Column:
     return F.coalesce(_type_of(v, name).rlike(_NUMERIC_TYPE), F.lit(False))
 
 
-def _quoted_list(names: Column) -> Column:
-    """``['a', 'b']`` for an array of names."""
-    quoted = F.transform(names, lambda n: F.concat(F.lit("'"), n, F.lit("'")))
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+def _name_list(names: list[str], flagged) -> Column:
+    """``'a', 'b'`` of the names whose flag is true, in the order given (nulls skipped)."""
+    return F.concat_ws(", ", *[F.when(flagged(n), F.lit(f"'{n}'")) for n in names])
 
 
 def rejection_reason(v: Column) -> Column:
     """The first contract check a parsed payload fails, or null when it is valid.
 
     ``v`` is the result of :func:`parse_payload`; null means the text was not strict JSON.
+    Lists of field names are built with ``concat_ws`` over conditional literals (which
+    skips nulls) rather than array lambdas, so the whole check stays in generated code.
     """
-    missing = F.filter(
-        F.array(*[F.when(field(v, n).isNull(), F.lit(n)) for n in C.EVENT_FIELDS]),
-        lambda n: n.isNotNull())
-    not_text = F.filter(
-        F.array(*[F.when(_type_of(v, n) != "STRING", F.lit(n)) for n in C.EVENT_STRING_FIELDS]),
-        lambda n: n.isNotNull())
+    def absent(n: str) -> Column:
+        return field(v, n).isNull()
+
+    def not_text(n: str) -> Column:
+        return _type_of(v, n) != "STRING"
+
+    required = sorted(C.EVENT_FIELDS)
+    any_missing = reduce(lambda a, b: a | b, [absent(n) for n in required])
+    any_not_text = reduce(lambda a, b: a | b, [not_text(n) for n in C.EVENT_STRING_FIELDS])
     version_ok = _is_number(v, "schema_version") & (
         field(v, "schema_version", "double") == float(C.EVENT_SCHEMA_VERSION))
     version_text = F.coalesce(field(v, "schema_version", "string"),
@@ -71,14 +77,16 @@ def rejection_reason(v: Column) -> Column:
     return (
         F.when(v.isNull() | (root_type == "VOID"), F.lit(C.REASON_INVALID_JSON))
         .when(~root_type.startswith("OBJECT"), F.lit(C.REASON_NOT_OBJECT))
-        .when(F.size(missing) > 0,
-              F.concat(F.lit(C.REASON_MISSING_FIELDS), _quoted_list(F.array_sort(missing))))
+        .when(any_missing, F.concat(F.lit(C.REASON_MISSING_FIELDS + "["),
+                                    _name_list(required, absent), F.lit("]")))
         .when(~F.coalesce(version_ok, F.lit(False)),
               F.concat(F.lit(C.REASON_UNKNOWN_VERSION), version_text))
         .when(~_is_number(v, "proficiencia"), F.lit(C.REASON_SCORE_NOT_NUMBER))
         .when(~_is_number(v, "peso_aluno"), F.lit(C.REASON_WEIGHT_NOT_NUMBER))
-        .when(F.size(not_text) > 0,
-              F.concat(F.lit(C.REASON_FIELD_NOT_TEXT), _quoted_list(not_text)))
+        .when(F.coalesce(any_not_text, F.lit(True)),
+              F.concat(F.lit(C.REASON_FIELD_NOT_TEXT + "["),
+                       _name_list(list(C.EVENT_STRING_FIELDS),
+                                  lambda n: F.coalesce(not_text(n), F.lit(True))), F.lit("]")))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.flags import count_where
 from ratelake.functions.rates import rate_from_sums, share, weighted_sums
-from ratelake.operators.checks import guard_many_to_one
+from ratelake.operators.checks import Check, many_to_one
 
 SUM_COLUMNS = ("alunos_total", "alunos_presentes", "soma_peso_sucesso", "soma_peso")
 
@@ -78,10 +78,17 @@ def overall_weighted_rate(events: DataFrame, weight: str, success: Column,
 
 def attach_metrics(official: DataFrame, metrics: DataFrame, keys: list[str],
                    columns: list[str]) -> DataFrame:
-    """Left join metrics to official rows; the published rate is never replaced."""
-    right = metrics.select(*keys, *columns)
-    guard_many_to_one(official, right, keys, name="official x metrics")
-    return official.join(right, keys, "left")
+    """Left join metrics to official rows; the published rate is never replaced.
+
+    Metrics grouped by exactly ``keys`` are unique by construction, so the join cannot
+    multiply rows; metrics from elsewhere are checked with :func:`metrics_check`.
+    """
+    return official.join(metrics.select(*keys, *columns), keys, "left")
+
+
+def metrics_check(official: DataFrame, metrics: DataFrame, keys: list[str]) -> Check:
+    """Rule: at most one metrics row per key used by an official row."""
+    return many_to_one(official, metrics, keys, name="official x metrics")
 
 
 def supersede(estimates: DataFrame, official: DataFrame, keys: list[str]) -> DataFrame:

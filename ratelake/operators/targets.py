@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.flags import count_where
 from ratelake.functions.rates import share
-from ratelake.operators.checks import guard_many_to_one
+from ratelake.operators.checks import Check, many_to_one
 
 
 def latest_vintage(targets: DataFrame, vintage: str = "ano_referencia") -> DataFrame:
@@ -21,17 +21,27 @@ def latest_vintage(targets: DataFrame, vintage: str = "ano_referencia") -> DataF
                         "left_semi")
 
 
+def target_lookup(current: DataFrame, keys: list[str], period: str = "ano",
+                  target_period: str = "ano_meta", target: str = "meta_taxa") -> DataFrame:
+    """Current targets keyed like the facts: keys, period and target."""
+    return current.select(*keys, F.col(target_period).alias(period), F.col(target).alias(target))
+
+
+def target_check(facts: DataFrame, current: DataFrame, keys: list[str], period: str = "ano",
+                 target_period: str = "ano_meta", name: str = "targets") -> Check:
+    """Rule: at most one current target per key and period used by some fact."""
+    right = target_lookup(current, keys, period, target_period)
+    return many_to_one(facts, right, [*keys, period], name=name)
+
+
 def attach_target(facts: DataFrame, current: DataFrame, keys: list[str], period: str = "ano",
-                  target_period: str = "ano_meta", target: str = "meta_taxa",
-                  guard: bool = True, name: str = "targets") -> DataFrame:
+                  target_period: str = "ano_meta", target: str = "meta_taxa") -> DataFrame:
     """Left join the current target of each fact on its keys and period = target period.
 
-    With ``guard`` the join is checked to be many-to-one first; two current rows for one
-    key and period abort, since the target would otherwise be ambiguous.
+    Jobs run :func:`target_check` first: two current rows for one key and period would
+    make the target ambiguous and multiply the fact.
     """
-    right = current.select(*keys, F.col(target_period).alias(period), F.col(target).alias(target))
-    if guard:
-        guard_many_to_one(facts, right, [*keys, period], name=name)
+    right = target_lookup(current, keys, period, target_period, target)
     return facts.join(right, [*keys, period], "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelake import config as C
 from ratelake.functions.flags import code_is, is_missing, nan_to_null
-from ratelake.operators.checks import CheckFailed, broadcast_if_small, fail_if_any
+from ratelake.operators.checks import Check, CheckFailed
 
 
 def project_columns(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None,
@@ -40,27 +40,28 @@ def segment_filter(df: DataFrame, column: str, values: tuple[str, ...] | list[st
 def dictionary_slice(dictionary: DataFrame, table: str, column: str) -> DataFrame:
     """Distinct ``(chave, valor)`` pairs of one (table, column) slice of the code dictionary.
 
-    Identical repeated rows count once; a code with two different labels raises
-    :class:`CheckFailed`, since a lookup could then give either.
+    Identical repeated rows count once; see :func:`dictionary_conflicts` for codes with
+    two different labels, which must stop a job since a lookup could give either.
     """
-    pairs = (dictionary
-             .filter((F.col("id_tabela") == table) & (F.col("nome_coluna") == column)
-                     & F.col("chave").isNotNull())
-             .select("chave", "valor").distinct())
-    conflicts = (pairs.groupBy("chave").agg(F.count(F.lit(1)).alias("rotulos"))
-                 .filter(F.col("rotulos") > 1))
-    fail_if_any(conflicts, f"dictionary codes with two labels in {table}.{column}")
-    return pairs
+    return (dictionary
+            .filter((F.col("id_tabela") == table) & (F.col("nome_coluna") == column)
+                    & F.col("chave").isNotNull())
+            .select("chave", "valor").distinct())
+
+
+def dictionary_conflicts(pairs: DataFrame, name: str) -> Check:
+    """Rule: each code of a dictionary slice has one label."""
+    per_code = pairs.groupBy("chave").agg(F.count(F.lit(1)).alias("rotulos"))
+    return Check(f"dictionary codes with two labels in {name}", per_code.filter(F.col("rotulos") > 1))
 
 
 def decode(df: DataFrame, pairs: DataFrame, code: str, label: str) -> DataFrame:
     """Add ``label`` for ``code`` from a dictionary slice; unknown or null codes give null.
 
-    The code must equal the key exactly (case and spaces count). The slice is small and
-    of checked size, so it is broadcast and the join adds no shuffle.
+    The code must equal the key exactly (case and spaces count). A dictionary slice is
+    tiny by its statistics, so the planner broadcasts it and the join adds no shuffle.
     """
-    lookup = broadcast_if_small(pairs.select(F.col("chave").alias("__code"),
-                                             F.col("valor").alias(label)))
+    lookup = pairs.select(F.col("chave").alias("__code"), F.col("valor").alias(label))
     return (df.join(lookup, F.col(code) == F.col("__code"), "left").drop("__code"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake import config as C
-from ratelake.functions.flags import count_where
-from ratelake.operators import profile, ranking, targets
+from ratelake.operators import checks, profile, ranking, targets
 from ratelake.plans.indicator import Indicator, indicator_series
 
 RANKING_YEAR = 2024
@@ -93,38 +92,18 @@ def row_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     ind = Indicator(spark, folder)
     official = ind.official_public().select("ano", "id_municipio")
     kept = ind.estimates.join(official.distinct(), ["ano", "id_municipio"], "left_anti")
-    parts = {
-        "entrada": ind.table("alunos").agg(F.count(F.lit(1)).alias("n")),
-        "aprovados": ind.approved.agg(F.count(F.lit(1)).alias("n")),
-        "quarentena": ind.quarantined.agg(F.count(F.lit(1)).alias("n")),
-        "oficiais": official.agg(F.count(F.lit(1)).alias("n")),
-        "estimativas": kept.agg(F.count(F.lit(1)).alias("n")),
-        "serie": ind.series.agg(F.count(F.lit(1)).alias("n")),
-    }
-    out = None
-    for name, df in parts.items():
-        df = df.select(F.lit(1).alias("__k"), F.col("n").alias(name))
-        out = df if out is None else out.join(df, "__k")
+    parts = {"entrada": ind.table("alunos"), "aprovados": ind.approved,
+             "quarentena": ind.quarantined, "oficiais": official, "estimativas": kept,
+             "serie": ind.series}
     ok = ((F.col("aprovados") + F.col("quarentena") == F.col("entrada"))
           & (F.col("serie") == F.col("oficiais") + F.col("estimativas")))
-    return out.select(*parts, ok.alias("ok"))
+    return checks.counts_frame(parts).select(*parts, ok.alias("ok"))
 
 
 def official_supersedes_estimate_series(spark: SparkSession, folder: str,
                                         results_with_new_year: DataFrame) -> DataFrame:
     """Series rows of the estimate year when official results of that year exist for some places."""
     ind = Indicator(spark, folder)
-    results = _results_from(ind, results_with_new_year)
+    results = ind.results_of(results_with_new_year)
     series = indicator_series(results, ind.metrics, ind.estimates, ind.clock)
     return series.filter(F.col("ano") == C.ESTIMATE_YEAR)
-
-
-def _results_from(ind: Indicator, municipio: DataFrame) -> DataFrame:
-    from ratelake.plans.indicator import silver_results
-    return silver_results(municipio, ind.table("diretorio_municipio"), ind.table("dicionario"),
-                          ind.table("meta_alfabetizacao_municipio"), ind.clock, guard=ind.guard)
-
-
-def verdict_total(series: DataFrame) -> DataFrame:
-    """Official rows that met their target, over all years."""
-    return series.agg(count_where(_official() & F.col("atingiu_meta")).alias("atingiram"))

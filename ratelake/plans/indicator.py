@@ -36,10 +36,15 @@ def quarantine_rules() -> list:
     ]
 
 
-def silver_students(alunos: DataFrame, dictionary: DataFrame,
+def network_pairs(dictionary: DataFrame, table: str) -> DataFrame:
+    """The network-code slice of the dictionary for one table ("alunos" or "uf")."""
+    return transform.dictionary_slice(dictionary, table, "rede")
+
+
+def silver_students(alunos: DataFrame, student_networks: DataFrame,
                     clock: RunClock) -> tuple[DataFrame, DataFrame]:
     """Approved and quarantined student rows, decoded and stamped."""
-    prepared = transform.prepare_students(alunos, transform.dictionary_slice(dictionary, "alunos", "rede"))
+    prepared = transform.prepare_students(alunos, student_networks)
     approved, quarantined = quality.quarantine_split(prepared, quarantine_rules())
     stamp = clock.timestamp()
     return (approved.select(*STUDENT_COLUMNS).withColumn("_processing_timestamp", stamp),
@@ -87,53 +92,62 @@ def silver_targets(wide_targets: DataFrame, keys: list[str], clock: RunClock) ->
     return long.withColumn("_processing_timestamp", clock.timestamp())
 
 
-def silver_results(municipio: DataFrame, directory: DataFrame, dictionary: DataFrame,
-                   wide_targets: DataFrame, clock: RunClock, guard: bool = True) -> DataFrame:
+def silver_results(municipio: DataFrame, directory: DataFrame, result_networks: DataFrame,
+                   wide_targets: DataFrame, clock: RunClock) -> DataFrame:
     """Official results with network label, directory names and the current-vintage target.
 
-    The target is kept only on the public-network rows. With ``guard``, a result without a
-    directory row, or a repeated directory or current-target key in use, aborts.
+    The target is kept only on the public-network rows. Run :func:`results_checks` first:
+    a result without a directory row, or a repeated directory or current-target key in
+    use, must abort the job.
     """
-    decoded = transform.decode(municipio, transform.dictionary_slice(dictionary, "uf", "rede"),
-                               "rede", "rede_nome")
+    decoded = transform.decode(municipio, result_networks, "rede", "rede_nome")
     dim = directory.select("id_municipio", *DIRECTORY_COLUMNS)
-    if guard:
-        checks.guard_many_to_one(municipio, dim, ["id_municipio"], name="results x directory")
-        checks.guard_all_match(municipio, dim, ["id_municipio"], name="results x directory")
     named = decoded.join(dim, "id_municipio", "left")
     current = current_targets_long(wide_targets, ["id_municipio"])
-    with_target = targets.attach_target(named, current, ["id_municipio"], guard=guard,
-                                        name="results x current targets")
+    with_target = targets.attach_target(named, current, ["id_municipio"])
     masked = with_target.withColumn(
         "meta_taxa", F.when(F.col("rede") == C.PUBLIC_NETWORK_CODE, F.col("meta_taxa")))
     return masked.select(*municipio.columns, "rede_nome", *DIRECTORY_COLUMNS, "meta_taxa") \
         .withColumn("_processing_timestamp", clock.timestamp())
 
 
+def results_checks(municipio: DataFrame, directory: DataFrame,
+                   wide_targets: DataFrame) -> list[checks.Check]:
+    """Rules of the results enrichment: strict directory match, many-to-one lookups."""
+    dim = directory.select("id_municipio")
+    current = current_targets_long(wide_targets, ["id_municipio"])
+    return [
+        checks.many_to_one(municipio, dim, ["id_municipio"], name="results x directory"),
+        checks.all_match(municipio, dim, ["id_municipio"], name="results x directory"),
+        targets.target_check(municipio, current, ["id_municipio"], name="results x current targets"),
+    ]
+
+
 def event_success() -> "F.Column":
     return at_least("proficiencia", C.LITERACY_CUTOFF)
 
 
-def public_events(accepted: DataFrame, dictionary: DataFrame) -> DataFrame:
+def public_events(accepted: DataFrame, student_networks: DataFrame) -> DataFrame:
     """Accepted events of the public network, decoded with the microdata's network labels."""
-    decoded = transform.decode(accepted, transform.dictionary_slice(dictionary, "alunos", "rede"),
-                               "rede", "rede_nome")
+    decoded = transform.decode(accepted, student_networks, "rede", "rede_nome")
     return public_students(decoded)
 
 
+def current_targets_of_year(wide_targets: DataFrame, year: int) -> DataFrame:
+    """Current-vintage target of one year per municipality."""
+    return (current_targets_long(wide_targets, ["id_municipio"])
+            .filter(F.col("ano_meta") == year).select("id_municipio", "meta_taxa"))
+
+
 def estimate_from_sums(sums: DataFrame, directory: DataFrame, wide_targets: DataFrame,
-                       clock: RunClock, year: int = C.ESTIMATE_YEAR, guard: bool = True) -> DataFrame:
+                       clock: RunClock, year: int = C.ESTIMATE_YEAR) -> DataFrame:
     """Estimate rows from per-municipality event sums: rate, names and the current target."""
     rated = sums.select("id_municipio", F.col("alunos_total").alias("alunos_no_fluxo"),
                         F.when(F.col("soma_peso") != 0,
                                F.lit(100.0) * F.col("soma_peso_sucesso") / F.col("soma_peso"))
                         .alias("taxa_estimada"))
     dim = directory.select("id_municipio", *DIRECTORY_COLUMNS)
-    current = (current_targets_long(wide_targets, ["id_municipio"])
-               .filter(F.col("ano_meta") == year).select("id_municipio", "meta_taxa"))
-    if guard:
-        checks.guard_many_to_one(rated, dim, ["id_municipio"], name="estimate x directory")
-        checks.guard_many_to_one(rated, current, ["id_municipio"], name="estimate x target")
+    current = current_targets_of_year(wide_targets, year)
     out = rated.join(dim, "id_municipio", "left").join(current, "id_municipio", "left")
     return out.select(
         F.lit(year).cast("bigint").alias("ano"), "id_municipio", "taxa_estimada",
@@ -141,18 +155,28 @@ def estimate_from_sums(sums: DataFrame, directory: DataFrame, wide_targets: Data
         "meta_taxa", clock.timestamp().alias("_processing_timestamp"))
 
 
-def event_sums(accepted: DataFrame, dictionary: DataFrame) -> DataFrame:
+def estimate_checks(estimated_ids: DataFrame, directory: DataFrame, wide_targets: DataFrame,
+                    year: int = C.ESTIMATE_YEAR) -> list[checks.Check]:
+    """Rules of the estimate enrichment: many-to-one directory and target lookups."""
+    return [
+        checks.many_to_one(estimated_ids, directory.select("id_municipio"), ["id_municipio"],
+                           name="estimate x directory"),
+        checks.many_to_one(estimated_ids, current_targets_of_year(wide_targets, year),
+                           ["id_municipio"], name="estimate x target"),
+    ]
+
+
+def event_sums(accepted: DataFrame, student_networks: DataFrame) -> DataFrame:
     """Per municipality: public-network events and the two weighted sums."""
-    rows = public_events(accepted, dictionary).filter(F.col("id_municipio").isNotNull())
+    rows = public_events(accepted, student_networks).filter(F.col("id_municipio").isNotNull())
     return indicators.rate_sums(rows, ["id_municipio"], "peso_aluno", event_success())
 
 
-def estimate(accepted: DataFrame, directory: DataFrame, dictionary: DataFrame,
-             wide_targets: DataFrame, clock: RunClock, year: int = C.ESTIMATE_YEAR,
-             guard: bool = True) -> DataFrame:
+def estimate(accepted: DataFrame, directory: DataFrame, student_networks: DataFrame,
+             wide_targets: DataFrame, clock: RunClock, year: int = C.ESTIMATE_YEAR) -> DataFrame:
     """Preliminary public-network rate per municipality from accepted stream events."""
-    return estimate_from_sums(event_sums(accepted, dictionary), directory, wide_targets, clock,
-                              year, guard)
+    return estimate_from_sums(event_sums(accepted, student_networks), directory, wide_targets,
+                              clock, year)
 
 
 def indicator_series(results: DataFrame, metrics: DataFrame, estimates: DataFrame,
@@ -183,20 +207,68 @@ class Indicator:
     """All plans of the indicator over one folder of source tables, built once and shared."""
 
     def __init__(self, spark: SparkSession, folder: str, clock: RunClock | None = None,
-                 guard: bool = True, tables: dict[str, DataFrame] | None = None):
+                 guard: bool = True, tables: dict[str, DataFrame] | None = None,
+                 accepted: DataFrame | None = None):
         self.spark, self.folder = spark, folder
         self.clock = clock or RunClock()
         self.guard = guard
         self._tables = dict(tables or {})
+        self._accepted = accepted
+        self._verified: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.folder, name)
         return self._tables[name]
 
+    @cached_property
+    def student_networks(self) -> DataFrame:
+        return network_pairs(self.table("dicionario"), "alunos")
+
+    @cached_property
+    def result_networks(self) -> DataFrame:
+        return network_pairs(self.table("dicionario"), "uf")
+
+    def input_checks(self, *scopes: str, municipio: DataFrame | None = None) -> list[checks.Check]:
+        """Rules the silver inputs must satisfy before plans of ``scopes`` are built.
+
+        Scopes are "students", "results" and "estimates"; none means all of them.
+        """
+        scopes = scopes or ("students", "results", "estimates")
+        municipio = municipio if municipio is not None else self.table("municipio")
+        directory = self.table("diretorio_municipio")
+        wide = self.table("meta_alfabetizacao_municipio")
+        out = []
+        if "students" in scopes or "estimates" in scopes:
+            out.append(transform.dictionary_conflicts(self.student_networks, "alunos.rede"))
+        if "results" in scopes:
+            out.append(transform.dictionary_conflicts(self.result_networks, "uf.rede"))
+            out += results_checks(municipio, directory, wide)
+        if "estimates" in scopes:
+            estimated = event_sums(self.accepted, self.student_networks).select("id_municipio")
+            out += estimate_checks(estimated, directory, wide)
+        return out
+
+    def mark_verified(self) -> None:
+        """Record that the caller already ran every rule of :meth:`input_checks`."""
+        self._verified.update(("students", "results", "estimates"))
+
+    def verify(self, *scopes: str, municipio: DataFrame | None = None) -> None:
+        """Run, in one Spark job, the rules of the scopes not verified yet (when guarding)."""
+        if not self.guard:
+            return
+        if municipio is not None:
+            checks.run_checks(self.input_checks("results", municipio=municipio))
+            return
+        todo = [s for s in (scopes or ("students", "results", "estimates")) if s not in self._verified]
+        if todo:
+            checks.run_checks(self.input_checks(*todo))
+            self._verified.update(todo)
+
     @cached_property
     def students(self) -> tuple[DataFrame, DataFrame]:
-        return silver_students(self.table("alunos"), self.table("dicionario"), self.clock)
+        self.verify("students")
+        return silver_students(self.table("alunos"), self.student_networks, self.clock)
 
     @property
     def approved(self) -> DataFrame:
@@ -208,9 +280,16 @@ class Indicator:
 
     @cached_property
     def results(self) -> DataFrame:
-        return silver_results(self.table("municipio"), self.table("diretorio_municipio"),
-                              self.table("dicionario"), self.table("meta_alfabetizacao_municipio"),
-                              self.clock, guard=self.guard)
+        return self.results_of(self.table("municipio"))
+
+    def results_of(self, municipio: DataFrame) -> DataFrame:
+        """Silver results of a given results table, with this indicator's other inputs."""
+        if municipio is self._tables.get("municipio"):
+            self.verify("results")
+        else:
+            self.verify(municipio=municipio)
+        return silver_results(municipio, self.table("diretorio_municipio"), self.result_networks,
+                              self.table("meta_alfabetizacao_municipio"), self.clock)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -222,15 +301,20 @@ class Indicator:
 
     @cached_property
     def accepted(self) -> DataFrame:
+        """Accepted events: the given event log, or the batch form over the message table."""
+        if self._accepted is not None:
+            return self._accepted
         return ev.first_valid(self.classified)
 
     @cached_property
     def estimates(self) -> DataFrame:
-        return estimate(self.accepted, self.table("diretorio_municipio"), self.table("dicionario"),
-                        self.table("meta_alfabetizacao_municipio"), self.clock, guard=self.guard)
+        self.verify("estimates")
+        return estimate(self.accepted, self.table("diretorio_municipio"), self.student_networks,
+                        self.table("meta_alfabetizacao_municipio"), self.clock)
 
     @cached_property
     def series(self) -> DataFrame:
+        self.verify("students", "results", "estimates")
         return indicator_series(self.results, self.metrics, self.estimates, self.clock)
 
     def official_public(self) -> DataFrame:

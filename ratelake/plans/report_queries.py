@@ -66,7 +66,7 @@ def join_cardinality_guard(spark: SparkSession, folder: str) -> DataFrame:
     directory = ind.table("diretorio_municipio")
     current = current_targets_long(ind.table("meta_alfabetizacao_municipio"), ["id_municipio"])
     from ratelake.plans.indicator import event_sums
-    estimated = event_sums(ind.accepted, ind.table("dicionario")).select("id_municipio")
+    estimated = event_sums(ind.accepted, ind.student_networks).select("id_municipio")
     current_2025 = current.filter(F.col("ano_meta") == C.ESTIMATE_YEAR)
     joins = [
         ("municipio x diretorio", municipio, directory, ["id_municipio"], ["id_municipio"]),
@@ -92,6 +92,7 @@ def undecoded_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name, slice_table in (("alunos", "alunos"), ("municipio", "uf")):
         pairs = transform.dictionary_slice(dic, slice_table, "rede")
+        checks.run_checks([transform.dictionary_conflicts(pairs, f"{slice_table}.rede")])
         decoded = transform.decode(read_table(spark, folder, name).select("rede"), pairs, "rede", "rede_nome")
         parts.append(quality.undecoded_count(decoded, "rede_nome", name))
     return reduce(DataFrame.unionByName, parts)
@@ -125,11 +126,12 @@ def legitimate_null_audit(spark: SparkSession, folder: str) -> DataFrame:
         count_where(not_five & ~no_target).alias("metas_fora_rede5"))
     students = ind.approved.agg(count_where(~F.col("presente")).alias("ausentes_sem_nota"))
     est = ind.estimates.agg(count_where(F.col("meta_taxa").isNull()).alias("estimativas_sem_meta"))
-    order = ["ausentes_sem_nota", "resultados_2023_sem_meta", "resultados_2024_sem_meta",
-             "meta_nula_fora_rede5", "estimativas_sem_meta", "metas_fora_rede5"]
-    wide = (students.withColumn("__k", F.lit(1)).join(res_counts.withColumn("__k", F.lit(1)), "__k")
-            .join(est.withColumn("__k", F.lit(1)), "__k"))
-    return wide.unpivot("__k", order, "categoria", "n").select("categoria", "n")
+    parts = [(students, ["ausentes_sem_nota"]),
+             (res_counts, ["resultados_2023_sem_meta", "resultados_2024_sem_meta",
+                           "meta_nula_fora_rede5", "metas_fora_rede5"]),
+             (est, ["estimativas_sem_meta"])]
+    long = [df.unpivot([], cols, "categoria", "n") for df, cols in parts]
+    return reduce(DataFrame.unionByName, long).select("categoria", "n")
 
 
 def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +208,8 @@ def state_gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
     uf = (read_table(spark, folder, "uf").filter(F.col("rede") == C.PUBLIC_NETWORK_CODE)
           .select("ano", "sigla_uf", F.col("taxa_alfabetizacao").alias("taxa")))
     current = current_targets_long(read_table(spark, folder, "meta_alfabetizacao_uf"), ["sigla_uf"])
-    joined = targets.attach_target(uf, current, ["sigla_uf"], name="states x current targets")
+    checks.run_checks([targets.target_check(uf, current, ["sigla_uf"], name="states x current targets")])
+    joined = targets.attach_target(uf, current, ["sigla_uf"])
     both = F.col("taxa").isNotNull() & F.col("meta_taxa").isNotNull()
     return targets.gap_and_verdict(joined, decided=both) \
         .select("ano", "sigla_uf", "taxa", "meta_taxa", "distancia_meta", "atingiu_meta")
@@ -217,7 +220,8 @@ def national_target_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     wide = read_table(spark, folder, "meta_alfabetizacao_brasil")
     long = targets.latest_vintage(silver_targets(wide, [], RunClock()))
     observed = wide.select(F.col("ano").alias("ano_meta"), F.col("taxa_alfabetizacao").alias("taxa_observada"))
-    checks.guard_many_to_one(long, observed, ["ano_meta"], name="national targets x observed rates")
+    checks.run_checks([checks.many_to_one(long, observed, ["ano_meta"],
+                                          name="national targets x observed rates")])
     return (long.join(observed, "ano_meta", "left")
             .select("ano_meta", "meta_taxa", "taxa_observada").orderBy("ano_meta"))
 
@@ -225,6 +229,7 @@ def national_target_trajectory(spark: SparkSession, folder: str) -> DataFrame:
 def network_code_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Municipal result rows per network code and its decoded label."""
     pairs = transform.dictionary_slice(read_table(spark, folder, "dicionario"), "uf", "rede")
+    checks.run_checks([transform.dictionary_conflicts(pairs, "uf.rede")])
     decoded = transform.decode(read_table(spark, folder, "municipio").select("rede"), pairs,
                                "rede", "rede_nome")
     return profile.group_counts(decoded, ["rede", "rede_nome"])

@@ -54,7 +54,7 @@ def dlq_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def overall_stream_rate(spark: SparkSession, folder: str) -> DataFrame:
     """One weighted rate over all accepted events and one over the public network."""
     ind = Indicator(spark, folder)
-    pairs_decoded = public_events(ind.accepted, ind.table("dicionario")).select(
+    pairs_decoded = public_events(ind.accepted, ind.student_networks).select(
         "id_evento", F.lit(True).alias("__public"))
     rows = ind.accepted.join(pairs_decoded, "id_evento", "left")
     public = F.coalesce(F.col("__public"), F.lit(False))
@@ -79,7 +79,7 @@ def estimate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Preliminary public-network rate per state, from events of known municipalities."""
     ind = Indicator(spark, folder)
     from ratelake.plans.indicator import event_sums
-    sums = event_sums(ind.accepted, ind.table("dicionario")).join(
+    sums = event_sums(ind.accepted, ind.student_networks).join(
         ind.table("diretorio_municipio").select("id_municipio", "sigla_uf"), "id_municipio", "inner")
     per_state = sums.groupBy("sigla_uf").agg(
         F.sum("alunos_total").alias("eventos"), F.count(F.lit(1)).alias("municipios"),
@@ -130,7 +130,7 @@ def running_estimate_stream(spark: SparkSession, folder: str) -> DataFrame:
     ind = Indicator(spark, folder)
     root = fresh_folder(spark, "estimate")
     running = RunningEstimate(spark, root, ind.table("diretorio_municipio"),
-                              ind.table("dicionario"), ind.table("meta_alfabetizacao_municipio"))
+                              ind.student_networks, ind.table("meta_alfabetizacao_municipio"))
     consumer, _ = _consumer(spark, folder, on_batch=running.update)
     consumer.drain()
     return running.result()

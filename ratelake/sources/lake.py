@@ -39,19 +39,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Data files below ``path`` (recursively) with their sizes; hidden files are skipped."""
+    """Data files at or below ``path`` with their sizes; hidden and marker files are skipped."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
+    root = p.toUri().getPath().rstrip("/")
     out = []
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        rel = st.getPath().toString()
-        if name.startswith(("_", ".")) or "/_" in rel.split(path, 1)[-1] or "/." in rel.split(path, 1)[-1]:
+        rel = st.getPath().toUri().getPath()[len(root):]
+        parts = [x for x in rel.split("/") if x] or [st.getPath().getName()]
+        if any(x.startswith(("_", ".")) for x in parts):
             continue
-        out.append((rel, int(st.getLen())))
+        out.append((st.getPath().toString(), int(st.getLen())))
     return out
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators.indicators import rollup_sums
-from ratelake.plans.indicator import estimate_from_sums, event_sums
+from ratelake.operators.checks import run_checks
+from ratelake.plans.indicator import estimate_checks, estimate_from_sums, event_sums
 from ratelake.session import RunClock
 from ratelake.sources.lake import list_dirs
 
@@ -26,10 +27,10 @@ class RunningEstimate:
     """Keeps the estimate up to date; use :meth:`update` as the consumer's batch callback."""
 
     def __init__(self, spark: SparkSession, root: str, directory: DataFrame,
-                 dictionary: DataFrame, wide_targets: DataFrame):
+                 student_networks: DataFrame, wide_targets: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.directory, self.dictionary, self.targets = directory, dictionary, wide_targets
+        self.directory, self.networks, self.targets = directory, student_networks, wide_targets
 
     @property
     def state_root(self) -> str:
@@ -48,12 +49,14 @@ class RunningEstimate:
         return self.spark.read.parquet(f"{self.state_root}/lote={max(older)}")
 
     def update(self, accepted: DataFrame, batch_id: int) -> None:
-        sums = event_sums(accepted, self.dictionary)
+        sums = event_sums(accepted, self.networks)
         prev = self._previous(batch_id)
         if prev is not None:
             sums = rollup_sums(prev.unionByName(sums), ["id_municipio"])
         sums.write.mode("overwrite").parquet(f"{self.state_root}/lote={batch_id}")
         state = self.spark.read.parquet(f"{self.state_root}/lote={batch_id}")
+        estimated = state.select("id_municipio")
+        run_checks(estimate_checks(estimated, self.directory, self.targets))
         result = estimate_from_sums(state, self.directory, self.targets, RunClock())
         result.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(self.result_path)
 

@@ -6,9 +6,10 @@ One Structured Streaming query reads raw deliveries, and each micro-batch is han
 1. every delivery is judged by the contract (:mod:`ratelake.functions.contract`);
 2. among valid deliveries the first of each event id, in (publish time, message id)
    order, is kept, as a grouped minimum with map-side partial aggregation;
-3. ids already in the event log are dropped. The batch's ids are broadcast (their size
-   is checked) and semi-joined to the log's id column, so the log is scanned without a
-   shuffle and only the few matches are joined back;
+3. ids already in the event log are dropped. The batch's ids (cached, so their size is
+   measured) are semi-joined to the log's id column: under the broadcast threshold the
+   planner broadcasts them and the log is scanned without a shuffle, and only the few
+   matches are joined back;
 4. accepted events and dead letters are written together, in one job commit, as the
    partitions ``rota=aceito|dlq / data_processamento=<day> / lote=<batch id>``.
 
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratelake import config as C
-from ratelake.operators.checks import broadcast_if_small
 from ratelake.plans import events as ev
 from ratelake.session import RunClock
 from ratelake.sources.lake import exists
@@ -104,8 +104,7 @@ def accept_batch(classified: DataFrame, log: EventLog, batch_id: int) -> DataFra
     known = log.known_ids(batch_id)
     if known is None:
         return firsts
-    batch_ids = broadcast_if_small(firsts.select("id_evento"))
-    seen = known.join(batch_ids, "id_evento", "left_semi").distinct()
+    seen = known.join(firsts.select("id_evento"), "id_evento", "left_semi").distinct()
     return firsts.join(seen, "id_evento", "left_anti")
 
 

@@ -51,10 +51,15 @@ def orphan_audit(child: DataFrame, parent: DataFrame, key: str, child_name: str,
         count_where(F.col("__has").isNull()).alias("orfaos"))
 
 
-def undecoded_count(decoded: DataFrame, label: str, name: str) -> DataFrame:
-    """Rows and rows whose code has no label."""
-    return decoded.agg(F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"),
-                       count_where(F.col(label).isNull()).alias("sem_rotulo"))
+def undecoded_count(df: DataFrame, code: str, pairs: DataFrame, name: str) -> DataFrame:
+    """Rows, and rows whose code is null or equals no key of the dictionary slice.
+
+    A key present in the dictionary with an empty label still counts as decoded.
+    """
+    keys = pairs.select(F.col("chave").alias(code)).distinct().withColumn("__known", F.lit(True))
+    flagged = df.select(code).join(keys, code, "left")
+    return flagged.agg(F.lit(name).alias("tabela"), F.count(F.lit(1)).alias("linhas"),
+                       count_where(F.col("__known").isNull()).alias("sem_rotulo"))
 
 
 def null_pattern_crosstab(df: DataFrame, present: Column, score: str, weight: str) -> DataFrame:

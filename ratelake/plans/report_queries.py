@@ -93,8 +93,7 @@ def undecoded_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     for name, slice_table in (("alunos", "alunos"), ("municipio", "uf")):
         pairs = transform.dictionary_slice(dic, slice_table, "rede")
         checks.run_checks([transform.dictionary_conflicts(pairs, f"{slice_table}.rede")])
-        decoded = transform.decode(read_table(spark, folder, name).select("rede"), pairs, "rede", "rede_nome")
-        parts.append(quality.undecoded_count(decoded, "rede_nome", name))
+        parts.append(quality.undecoded_count(read_table(spark, folder, name), "rede", pairs, name))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -55,6 +55,18 @@ def dictionary_conflicts(pairs: DataFrame, name: str) -> Check:
     return Check(f"dictionary codes with two labels in {name}", per_code.filter(F.col("rotulos") > 1))
 
 
+def dictionary_conflicts_of(dictionary: DataFrame, slices: list[tuple[str, str]]) -> Check:
+    """Rule: within each (table, column) slice listed, each code has one label."""
+    cond = None
+    for table, column in slices:
+        c = (F.col("id_tabela") == table) & (F.col("nome_coluna") == column)
+        cond = c if cond is None else cond | c
+    pairs = dictionary.filter(cond & F.col("chave").isNotNull()) \
+        .select("id_tabela", "nome_coluna", "chave", "valor").distinct()
+    per_code = pairs.groupBy("id_tabela", "nome_coluna", "chave").agg(F.count(F.lit(1)).alias("rotulos"))
+    return Check("dictionary codes with two labels", per_code.filter(F.col("rotulos") > 1))
+
+
 def decode(df: DataFrame, pairs: DataFrame, code: str, label: str) -> DataFrame:
     """Add ``label`` for ``code`` from a dictionary slice; unknown or null codes give null.
 

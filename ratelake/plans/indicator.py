@@ -203,6 +203,13 @@ def indicator_series(results: DataFrame, metrics: DataFrame, estimates: DataFram
     return series.withColumn("_processing_timestamp", clock.timestamp()).select(*SERIES_COLUMNS)
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 class Indicator:
     """All plans of the indicator over one folder of source tables, built once and shared."""
 
@@ -232,21 +239,35 @@ class Indicator:
     def input_checks(self, *scopes: str, municipio: DataFrame | None = None) -> list[checks.Check]:
         """Rules the silver inputs must satisfy before plans of ``scopes`` are built.
 
-        Scopes are "students", "results" and "estimates"; none means all of them.
+        Scopes are "students", "results" and "estimates"; none means all of them. Rules on
+        the same lookup table are merged (the facts of every scope are checked against one
+        pass over the lookup side), so all of them together take a handful of stages.
         """
         scopes = scopes or ("students", "results", "estimates")
         municipio = municipio if municipio is not None else self.table("municipio")
-        directory = self.table("diretorio_municipio")
-        wide = self.table("meta_alfabetizacao_municipio")
-        out = []
+        directory = self.table("diretorio_municipio").select("id_municipio")
+        current = current_targets_long(self.table("meta_alfabetizacao_municipio"), ["id_municipio"]) \
+            .select("id_municipio", "ano_meta")
+        slices = []
         if "students" in scopes or "estimates" in scopes:
-            out.append(transform.dictionary_conflicts(self.student_networks, "alunos.rede"))
+            slices.append(("alunos", "rede"))
+        if "results" in scopes:
+            slices.append(("uf", "rede"))
+        out = [transform.dictionary_conflicts_of(self.table("dicionario"), slices)]
+        by_place, by_year = [], []
         if "results" in scopes:
-            out.append(transform.dictionary_conflicts(self.result_networks, "uf.rede"))
-            out += results_checks(municipio, directory, wide)
+            by_place.append(municipio.select("id_municipio"))
+            by_year.append(municipio.select("id_municipio", F.col("ano").alias("ano_meta")))
+            out.append(checks.all_match(municipio, directory, ["id_municipio"], name="results x directory"))
         if "estimates" in scopes:
             estimated = event_sums(self.accepted, self.student_networks).select("id_municipio")
-            out += estimate_checks(estimated, directory, wide)
+            by_place.append(estimated)
+            by_year.append(estimated.withColumn("ano_meta", F.lit(C.ESTIMATE_YEAR).cast("bigint")))
+        if by_place:
+            out.append(checks.many_to_one(_union(by_place), directory, ["id_municipio"],
+                                          name="directory lookups"))
+            out.append(checks.many_to_one(_union(by_year), current, ["id_municipio", "ano_meta"],
+                                          name="current target lookups"))
         return out
 
     def mark_verified(self) -> None:

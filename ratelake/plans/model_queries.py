@@ -4,8 +4,8 @@ Each official result of year t becomes one example: its rate, participation and
 effort needed to reach the target of t + 1 (target minus current rate). Where the
 outcome of t + 1 is known (an official result compared with that target), it is the
 label "missed". A logistic regression fitted on the labelled years scores the newest
-year, whose outcome is still open, and municipalities are ranked by the probability of
-missing. Training and scoring are distributed; only the model coefficients reach the
+year, whose outcome is still open, and municipalities are listed by the probability of
+missing, highest first (a distributed sort; no single-partition numbering). Training and scoring are distributed; only the model coefficients reach the
 driver, and scoring is a plain column expression of them.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake import config as C
@@ -38,15 +38,17 @@ def risk_examples(series: DataFrame, current_targets: DataFrame) -> DataFrame:
     return rows.withColumn("esforco_necessario", F.col("meta_proxima") - F.col("taxa"))
 
 
-def fit_and_score(examples: DataFrame) -> DataFrame:
-    """Fit on labelled examples, score the newest unlabelled year."""
-    labelled = examples.filter(F.col("nao_atingiu").isNotNull())
-    newest = examples.agg(F.max("ano").alias("__newest"))
-    to_score = examples.join(F.broadcast(newest), F.col("ano") == F.col("__newest"), "left_semi")
-    classes = labelled.agg(F.count_distinct("nao_atingiu").alias("k"), F.avg("nao_atingiu").alias("p")).first()
+def fit_risk(labelled: DataFrame):
+    """Fit the logistic model on labelled examples; returns a function adding ``prob_nao_atingir``.
+
+    Missing features are replaced by the training medians. With a single class in the
+    labels the model degenerates to that class's base rate.
+    """
+    classes = labelled.agg(F.count_distinct("nao_atingiu").alias("k"),
+                           F.avg("nao_atingiu").alias("p")).first()
     if classes["k"] is None or classes["k"] < 2:
         base = classes["p"]
-        return to_score.withColumn("prob_nao_atingir", F.lit(base).cast("double"))
+        return lambda df: df.withColumn("prob_nao_atingir", F.lit(base).cast("double"))
     imputer = Imputer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES],
                       strategy="median").fit(labelled)
     assembler = VectorAssembler(inputCols=[f"{c}_i" for c in FEATURES], outputCol="features")
@@ -57,7 +59,16 @@ def fit_and_score(examples: DataFrame) -> DataFrame:
     score = F.lit(float(lr.intercept))
     for name, w in zip(FEATURES, weights):
         score = score + F.lit(float(w)) * F.coalesce(F.col(name), F.lit(float(medians[name])))
-    return to_score.withColumn("prob_nao_atingir", F.lit(1.0) / (F.lit(1.0) + F.exp(-score)))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    return lambda df: df.withColumn("prob_nao_atingir", probability)
+
+
+def fit_and_score(examples: DataFrame) -> DataFrame:
+    """Fit on labelled examples, score the newest unlabelled year."""
+    labelled = examples.filter(F.col("nao_atingiu").isNotNull())
+    newest = examples.agg(F.max("ano").alias("__newest"))
+    to_score = examples.join(F.broadcast(newest), F.col("ano") == F.col("__newest"), "left_semi")
+    return fit_risk(labelled)(to_score)
 
 
 def target_miss_risk_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +78,6 @@ def target_miss_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = fit_and_score(risk_examples(ind.series, current))
     order = [F.desc_nulls_last("prob_nao_atingir"), F.asc("id_municipio")]
     return scored.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("posicao"),
         "id_municipio", "nome", "sigla_uf", F.col("ano").alias("ano_base"),
         (F.col("ano") + 1).alias("ano_alvo"), "taxa", "meta_proxima", "esforco_necessario",
-        "percentual_participacao", "prob_nao_atingir")
+        "percentual_participacao", "prob_nao_atingir").orderBy(*order)

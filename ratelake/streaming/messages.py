@@ -14,8 +14,9 @@ def rows_to_messages(rows: DataFrame, clock: RunClock, seed: int = 0) -> DataFra
 
     ``id_evento`` is a fresh random UUID (stable under task retries); the score is rounded
     to 1 decimal and the weight to 4. A missing network code is sent as an empty string so
-    that every message still passes the contract. Messages are hash-partitioned by key and
-    ordered within each partition, as an ordering-key broker expects them.
+    that every message still passes the contract. Messages are globally sorted by key and
+    student: each key's messages come in a stable order, and since the sort key goes down
+    to the student, the range partitioner can split a very large key over several tasks.
     """
     body = F.struct(
         F.expr("uuid()").alias("id_evento"),
@@ -30,6 +31,5 @@ def rows_to_messages(rows: DataFrame, clock: RunClock, seed: int = 0) -> DataFra
     messages = rows.select(F.col("id_municipio").alias("chave_ordenacao"),
                            F.col("ano"), F.col("id_aluno"),
                            F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"))
-    return (messages.repartition("chave_ordenacao")
-            .sortWithinPartitions("chave_ordenacao", "ano", "id_aluno")
+    return (messages.orderBy("chave_ordenacao", "ano", "id_aluno", "payload")
             .select("chave_ordenacao", "payload"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake import config as C
+from ratelake.operators.checks import count_all
 from ratelake.operators.transform import lineage_stamp
 from ratelake.session import RunClock
 from ratelake.sources.lake import Lake
@@ -25,18 +26,20 @@ def batch_to_bronze(spark: SparkSession, lake: Lake, sources: dict[str, DataFram
     """Copy each source table whole into bronze partition ``day`` and reconcile row counts.
 
     Each copy adds ``_ingestion_timestamp`` (one value per run) and ``_source``. Rows are
-    counted while writing and compared with a fresh count of the source. A divergence does
-    not stop the other tables, but the run is reported as failed.
+    counted while writing and compared with a fresh count of every source after the loads
+    (one Spark job for all tables). A divergence does not stop the other tables, but the
+    run is reported as failed.
     """
     clock = clock or RunClock()
     day = day or clock.day
-    rows = []
+    written = {}
     for table, df in sources.items():
         stamped = lineage_stamp(df, clock.timestamp(), "_ingestion_timestamp", source=table)
-        written = lake.write_snapshot(stamped, "bronze", table, day)
-        source_count = (fresh_counts or {}).get(table, df).count()
-        rows.append((table, written.rows, source_count,
-                     "OK" if written.rows == source_count else "DIVERGIU"))
+        written[table] = lake.write_snapshot(stamped, "bronze", table, day).rows
+    recount = {t: (fresh_counts or {}).get(t, df) for t, df in sources.items()}
+    source_counts = count_all(recount)
+    rows = [(t, written[t], source_counts[t], "OK" if written[t] == source_counts[t] else "DIVERGIU")
+            for t in sources]
     report = spark.createDataFrame(rows, "tabela string, linhas bigint, fonte bigint, reconciliacao string")
     return JobResult(report, all(r[3] == "OK" for r in rows))
 

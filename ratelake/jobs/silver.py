@@ -59,13 +59,15 @@ def build_silver(spark: SparkSession, lake: Lake, event_log: EventLog,
 
 def write_layer(spark: SparkSession, lake: Lake, plans: dict[str, DataFrame], layer: str,
                 day: str, job: str) -> DataFrame:
-    """Write each plan as a snapshot, reread it and report rows written against rows reread."""
-    rows = []
+    """Write each plan as a snapshot, reread them all (one counting job) and report rows
+    written against rows reread."""
+    written = {}
     for table, df in plans.items():
-        written = lake.write_snapshot(df, layer if table != "quarentena_alunos" else "quarentena",
-                                      table if table != "quarentena_alunos" else "alunos", day)
-        reread = lake.reread_count(written)
-        rows.append((job, table, written.rows, reread, "OK" if reread == written.rows else "DIVERGIU"))
+        written[table] = lake.write_snapshot(df, layer if table != "quarentena_alunos" else "quarentena",
+                                             table if table != "quarentena_alunos" else "alunos", day)
+    reread = checks.count_all({t: lake.spark.read.parquet(w.path) for t, w in written.items()})
+    rows = [(job, t, w.rows, reread[t], "OK" if reread[t] == w.rows else "DIVERGIU")
+            for t, w in written.items()]
     return spark.createDataFrame(rows, "job string, tabela string, linhas bigint, relidas bigint, status string")
 
 

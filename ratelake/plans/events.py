@@ -56,7 +56,7 @@ def dead_letters(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("motivo").isNotNull()).select("payload", "motivo")
 
 
-def first_valid(classified: DataFrame) -> DataFrame:
+def first_valid(classified: DataFrame, with_arrival: bool = False) -> DataFrame:
     """The first valid delivery of each event id, in arrival order, as the eight fields.
 
     Implemented as a grouped minimum of ``(publicado_em, id_mensagem, fields...)``: the
@@ -67,8 +67,9 @@ def first_valid(classified: DataFrame) -> DataFrame:
     valid = classified.filter(F.col("motivo").isNull())
     firsts = valid.groupBy("id_evento").agg(
         F.min(F.struct(*ARRIVAL_ORDER, *other)).alias("__first"))
-    return firsts.select("id_evento", *[F.col(f"__first.{c}").alias(c) for c in other]) \
-        .select(*C.EVENT_FIELDS)
+    arrival = [F.col(f"__first.{c}").alias(c) for c in ARRIVAL_ORDER] if with_arrival else []
+    return firsts.select("id_evento", *[F.col(f"__first.{c}").alias(c) for c in other], *arrival) \
+        .select(*C.EVENT_FIELDS, *[c for c in ARRIVAL_ORDER if with_arrival])
 
 
 def accepted_events(messages: DataFrame) -> DataFrame:

@@ -97,6 +97,33 @@ def on_track_estimates(spark: SparkSession, folder: str) -> DataFrame:
                       "meta_taxa", "no_rumo")
 
 
+LATE_DAYS = 30
+
+
+def stream_event_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late results arrive: per publish month, accepted events and the delay from the
+    event time to the publish time of the accepted delivery.
+
+    Quantiles are approximate (``percentile_approx``, bounded memory per month); counts are
+    exact. Events whose time cannot be read count in ``eventos`` but not in the delays.
+    """
+    ind = Indicator(spark, folder)
+    firsts = ev.first_valid(ind.classified, with_arrival=True)
+    event_time = F.try_to_timestamp("event_time")
+    lag_days = (F.unix_micros("publicado_em") - F.unix_micros(event_time)) / F.lit(86_400_000_000.0)
+    rows = firsts.select(F.date_trunc("month", "publicado_em").cast("date").alias("mes_publicacao"),
+                         lag_days.alias("atraso_dias"), F.year(event_time).alias("ano_evento"))
+    return (rows.groupBy("mes_publicacao").agg(
+        F.count(F.lit(1)).alias("eventos"),
+        F.count("atraso_dias").alias("eventos_com_data"),
+        F.percentile_approx("atraso_dias", 0.5, 10000).alias("atraso_mediano_dias"),
+        F.percentile_approx("atraso_dias", 0.9, 10000).alias("atraso_p90_dias"),
+        F.max("atraso_dias").alias("atraso_max_dias"),
+        F.count_if(F.col("atraso_dias") > LATE_DAYS).alias("eventos_atraso_30d"),
+        F.count_if(F.col("ano_evento") < C.ESTIMATE_YEAR).alias("eventos_de_anos_anteriores"))
+        .orderBy("mes_publicacao"))
+
+
 def _consumer(spark: SparkSession, folder: str, on_batch=None) -> tuple[Consumer, str]:
     root = fresh_folder(spark, "stream")
     consumer = Consumer(spark, folder, f"{root}/bronze/{C.EVENT_LOG_TABLE}",

@@ -99,3 +99,27 @@ def test_sample_is_reproducible_and_partitioning_free(spark):
     b = transform.sample_rows(shuffled, silver_queries.SAMPLE_SIZE, silver_queries.SAMPLE_SEED).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert len(a) == silver_queries.SAMPLE_SIZE
+
+
+def test_event_lag_counts_match_python(spark):
+    from datetime import datetime, timezone
+    folder = os.path.join(data_root(), "sf0.01")
+    rows = read_table(spark, folder, C.MESSAGES_TABLE).collect()
+    rows.sort(key=lambda r: (r["publicado_em"], r["id_mensagem"]))
+    seen, per_month = set(), defaultdict(lambda: [0, 0])
+    for r in rows:
+        payload = bytes(r["payload"])
+        if python_reason(payload) is not None:
+            continue
+        ev = json.loads(payload.decode("utf-8"))
+        if ev["id_evento"] in seen:
+            continue
+        seen.add(ev["id_evento"])
+        month = r["publicado_em"].strftime("%Y-%m")
+        t = datetime.strptime(ev["event_time"], "%Y-%m-%dT%H:%M:%SZ")
+        late = (r["publicado_em"] - t).total_seconds() / 86400 > 30
+        per_month[month][0] += 1
+        per_month[month][1] += late
+    got = {r["mes_publicacao"].strftime("%Y-%m"): [r["eventos"], r["eventos_atraso_30d"]]
+           for r in stream_queries.stream_event_lag(spark, folder).collect()}
+    assert got == {k: v for k, v in per_month.items()}

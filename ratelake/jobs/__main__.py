@@ -1,4 +1,4 @@
-"""Run one lake job: ``spark-submit -m ratelake.jobs <job> --lake URI [--sources URI] [--day D]``.
+"""Run one lake job: ``spark-submit ratelake/jobs/__main__.py <job> --lake URI [--sources URI] [--day D]``.
 
 Jobs: ``batch_to_bronze`` (needs --sources), ``stream_to_bronze`` (needs --sources, a folder
 of message files), ``bronze_to_silver`` and ``silver_to_gold``. The per-table report is

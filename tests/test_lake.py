@@ -64,3 +64,11 @@ def test_publish_repoints_without_copying(spark):
     second = lake.write_snapshot(small(spark, 7), "gold", "g", "2026-01-02")
     lake.publish("ratelake_test_published", second.path)
     assert spark.table("ratelake_test_published").count() == 7
+
+
+def test_job_runner_loads_bronze(spark, sf0001):
+    from ratelake.jobs.__main__ import main
+    root = tempfile.mkdtemp(prefix="run-")
+    assert main(["batch_to_bronze", "--sources", sf0001, "--lake", root, "--day", "2026-02-01"]) == 0
+    lake = Lake(spark, root)
+    assert lake.complete_days("bronze", "alunos") == ["2026-02-01"]

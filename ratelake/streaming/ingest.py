@@ -6,10 +6,9 @@ One Structured Streaming query reads raw deliveries, and each micro-batch is han
 1. every delivery is judged by the contract (:mod:`ratelake.functions.contract`);
 2. among valid deliveries the first of each event id, in (publish time, message id)
    order, is kept, as a grouped minimum with map-side partial aggregation;
-3. ids already in the event log are dropped. The batch's ids (cached, so their size is
-   measured) are semi-joined to the log's id column: under the broadcast threshold the
-   planner broadcasts them and the log is scanned without a shuffle, and only the few
-   matches are joined back;
+3. ids already in the event log are dropped. The batch's ids, whose number is bounded by
+   the batch's row count, are broadcast and semi-joined to the log's id column, so the log
+   is scanned without a shuffle and only the few matches are joined back;
 4. accepted events and dead letters are written together, in one job commit, as the
    partitions ``rota=aceito|dlq / data_processamento=<day> / lote=<batch id>``.
 
@@ -39,6 +38,10 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("chave_ordenacao", T.StringType()),
     T.StructField("payload", T.BinaryType()),
 ])
+# Files per micro-batch by default: bounds what one micro-batch caches.
+DEFAULT_FILES_PER_BATCH = 1000
+# Largest number of deliveries whose ids are broadcast to the scan of the event log.
+BROADCAST_ID_LIMIT = 2_000_000
 ROUTE_ACCEPTED = "aceito"
 ROUTE_DLQ = "dlq"
 BATCH_COLUMN = "lote"
@@ -98,13 +101,22 @@ class EventLog:
         return df.filter(F.col(BATCH_COLUMN) != exclude_batch).select("id_evento")
 
 
-def accept_batch(classified: DataFrame, log: EventLog, batch_id: int) -> DataFrame:
-    """The events of one micro-batch that are accepted: first valid copy, id not yet logged."""
+def accept_batch(classified: DataFrame, log: EventLog, batch_id: int,
+                 deliveries: int | None = None) -> DataFrame:
+    """The events of one micro-batch that are accepted: first valid copy, id not yet logged.
+
+    ``deliveries`` (the batch's row count) bounds the number of ids; under
+    :data:`BROADCAST_ID_LIMIT` they are broadcast, so the log's id column is filtered on
+    every task without shuffling the log. Larger batches fall back to a shuffled join.
+    """
     firsts = ev.first_valid(classified)
     known = log.known_ids(batch_id)
     if known is None:
         return firsts
-    seen = known.join(firsts.select("id_evento"), "id_evento", "left_semi").distinct()
+    ids = firsts.select("id_evento")
+    if deliveries is not None and deliveries <= BROADCAST_ID_LIMIT:
+        ids = F.broadcast(ids)
+    seen = known.join(ids, "id_evento", "left_semi").distinct()
     return firsts.join(seen, "id_evento", "left_anti")
 
 
@@ -118,7 +130,7 @@ class Consumer:
     """
 
     def __init__(self, spark: SparkSession, source: str, log_root: str, checkpoint: str,
-                 pattern: str | None = None, files_per_batch: int | None = None,
+                 pattern: str | None = None, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
                  on_batch=None):
         self.spark = spark
         self.source, self.pattern = source, pattern
@@ -145,7 +157,7 @@ class Consumer:
             read, malformed = int(tally["lidos"]), int(tally["malformados"])
             if read == 0:
                 return
-            accepted = accept_batch(classified, self.log, batch_id).persist()
+            accepted = accept_batch(classified, self.log, batch_id, read).persist()
             n_accepted = accepted.count()
             stamped = accepted.withColumns({
                 "_processing_timestamp": clock.timestamp(), "_source": F.lit(C.EVENT_SOURCE)})

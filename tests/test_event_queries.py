@@ -123,3 +123,14 @@ def test_event_lag_counts_match_python(spark):
     got = {r["mes_publicacao"].strftime("%Y-%m"): [r["eventos"], r["eventos_atraso_30d"]]
            for r in stream_queries.stream_event_lag(spark, folder).collect()}
     assert got == {k: v for k, v in per_month.items()}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_ingest_counters_match_python(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    rows = read_table(spark, folder, C.MESSAGES_TABLE).collect()
+    malformed = sum(python_reason(bytes(r["payload"])) is not None for r in rows)
+    accepted = len(python_accepted(spark, folder))
+    got = stream_queries.ingest_counters(spark, folder).first()
+    assert (got["lidos"], got["validos"], got["duplicados"], got["malformados"]) == (
+        len(rows), accepted, len(rows) - malformed - accepted, malformed)

@@ -10,7 +10,6 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelake import config as C
 from ratelake.jobs.bronze import JobResult, batch_to_bronze as run_batch_to_bronze, load_sources
@@ -18,7 +17,8 @@ from ratelake.jobs.gold import GOLD_TABLE, silver_to_gold as run_silver_to_gold
 from ratelake.jobs.silver import bronze_to_silver as run_bronze_to_silver
 from ratelake.session import RunClock, fresh_folder
 from ratelake.sources import inventory
-from ratelake.sources.lake import Lake
+from ratelake.operators.checks import count_all
+from ratelake.sources.lake import Lake, data_files
 from ratelake.sources.tables import read_table
 from ratelake.streaming.ingest import Consumer
 
@@ -71,7 +71,6 @@ def timed_report(job, lake: Lake) -> DataFrame:
     report = job()
     rows = report.collect()
     seconds = (time.time() - start) / max(len(rows), 1)
-    from ratelake.sources.lake import data_files
     out = []
     for r in rows:
         layer = "gold" if r["job"] == "silver_to_gold" else "silver"
@@ -119,7 +118,6 @@ def expected_inventory_check(spark: SparkSession, folder: str) -> DataFrame:
     """Expected row counts (from the sources) against the newest bronze snapshots present."""
     run = run_pipeline(spark, folder, until="bronze")
     expected = {t: read_table(spark, folder, t) for t in EXPECTED_TABLES}
-    from ratelake.operators.checks import count_all
     counts = count_all(expected)
     return check_inventory(spark, run.lake, "bronze", counts)
 
@@ -149,5 +147,3 @@ def csv_footprint_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated CSV size of the microdata against its Parquet size."""
     return inventory.csv_footprint(spark, folder, "alunos")
 
-
-__all__ = ["F"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratelake import config as C
 from ratelake.functions.flags import code_is, count_where
 from ratelake.operators import checks, profile, quality, ranking, targets, transform
-from ratelake.plans.indicator import (DIRECTORY_COLUMNS, Indicator, current_targets_long,
+from ratelake.plans.indicator import (Indicator, current_targets_long, event_sums,
                                       rolled_up_metrics, silver_targets)
 from ratelake.session import RunClock
 from ratelake.sources.tables import read_table
@@ -65,7 +65,6 @@ def join_cardinality_guard(spark: SparkSession, folder: str) -> DataFrame:
     municipio = ind.table("municipio")
     directory = ind.table("diretorio_municipio")
     current = current_targets_long(ind.table("meta_alfabetizacao_municipio"), ["id_municipio"])
-    from ratelake.plans.indicator import event_sums
     estimated = event_sums(ind.accepted, ind.student_networks).select("id_municipio")
     current_2025 = current.filter(F.col("ano_meta") == C.ESTIMATE_YEAR)
     joins = [
@@ -274,5 +273,3 @@ def results_listing(spark: SparkSession, folder: str, n: int = LISTING_N) -> Dat
     return ranking.preview(read_table(spark, folder, "municipio"), order, n,
                            ["ano", "id_municipio", "rede", "taxa_alfabetizacao", "media_portugues"])
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DIRECTORY_COLUMNS"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratelake import config as C
 from ratelake.operators import indicators, profile, ranking, targets
 from ratelake.plans import events as ev
-from ratelake.plans.indicator import DIRECTORY_COLUMNS, Indicator, event_success, public_events
+from ratelake.plans.indicator import Indicator, event_success, event_sums, public_events
 from ratelake.session import fresh_folder
 from ratelake.sources.tables import read_table
 from ratelake.streaming.estimate import RunningEstimate
@@ -78,7 +78,6 @@ def busiest_stream_municipalities(spark: SparkSession, folder: str, k: int = BUS
 def estimate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Preliminary public-network rate per state, from events of known municipalities."""
     ind = Indicator(spark, folder)
-    from ratelake.plans.indicator import event_sums
     sums = event_sums(ind.accepted, ind.student_networks).join(
         ind.table("diretorio_municipio").select("id_municipio", "sigla_uf"), "id_municipio", "inner")
     per_state = sums.groupBy("sigla_uf").agg(
@@ -162,5 +161,3 @@ def running_estimate_stream(spark: SparkSession, folder: str) -> DataFrame:
     consumer.drain()
     return running.result()
 
-
-__all__ = ["DIRECTORY_COLUMNS"]

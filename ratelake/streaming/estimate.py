@@ -11,7 +11,6 @@ over all accepted events, however the input was split into micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratelake.operators.indicators import rollup_sums
 from ratelake.operators.checks import run_checks

@@ -102,7 +102,7 @@ def test_sample_is_reproducible_and_partitioning_free(spark):
 
 
 def test_event_lag_counts_match_python(spark):
-    from datetime import datetime, timezone
+    from datetime import datetime
     folder = os.path.join(data_root(), "sf0.01")
     rows = read_table(spark, folder, C.MESSAGES_TABLE).collect()
     rows.sort(key=lambda r: (r["publicado_em"], r["id_mensagem"]))

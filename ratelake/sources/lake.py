@@ -123,28 +123,39 @@ class Lake:
             raise SnapshotMissing(f"no complete {layer} snapshot of {table} on {day}")
         return self.spark.read.parquet(path)
 
-    def snapshot_inventory(self, layer: str, tables: list[str]) -> DataFrame:
-        """Per (table, day) partition: rows and whether it holds one complete snapshot."""
+    def partition_inventory(self, layer: str, tables: list[str]) -> DataFrame:
+        """Per (table, day) partition: rows, data bytes, data files and whether it holds one
+        complete (committed) snapshot. Rows come from Parquet footers; sizes from a listing."""
         parts = []
+        prefix = f"{C.SNAPSHOT_COLUMN[layer]}="
         for t in tables:
             base = self.table_path(layer, t)
-            prefix = f"{C.SNAPSHOT_COLUMN[layer]}="
             for d in list_dirs(self.spark, base):
                 if not d.startswith(prefix):
                     continue
                 path = f"{base}/{d}"
+                files = data_files(self.spark, path)
                 complete = exists(self.spark, f"{path}/_SUCCESS")
                 rows = self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas"))
-                parts.append(rows.select(F.lit(t).alias("tabela"),
-                                         F.to_date(F.lit(d[len(prefix):])).alias("data"), "linhas",
-                                         F.lit(1 if complete else 0).alias("arquivos_completos")))
+                parts.append(rows.select(
+                    F.lit(t).alias("tabela"), F.to_date(F.lit(d[len(prefix):])).alias("data"), "linhas",
+                    F.lit(sum(n for _, n in files)).cast("bigint").alias("bytes"),
+                    F.lit(len(files)).cast("bigint").alias("arquivos"),
+                    F.lit(1 if complete else 0).alias("arquivos_completos")))
         if not parts:
-            return self.spark.createDataFrame([], "tabela string, data date, linhas bigint, arquivos_completos int")
+            return self.spark.createDataFrame(
+                [], "tabela string, data date, linhas bigint, bytes bigint, arquivos bigint, "
+                    "arquivos_completos int")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def snapshot_inventory(self, layer: str, tables: list[str]) -> DataFrame:
+        """Per (table, day) partition: rows and whether it holds one complete snapshot."""
+        return self.partition_inventory(layer, tables).select("tabela", "data", "linhas",
+                                                              "arquivos_completos")
+
     # -- publishing ---------------------------------------------------------------------
 
     def publish(self, name: str, path: str) -> None:

@@ -72,3 +72,10 @@ def test_job_runner_loads_bronze(spark, sf0001):
     assert main(["batch_to_bronze", "--sources", sf0001, "--lake", root, "--day", "2026-02-01"]) == 0
     lake = Lake(spark, root)
     assert lake.complete_days("bronze", "alunos") == ["2026-02-01"]
+
+
+def test_partition_inventory_sizes(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-"))
+    lake.write_snapshot(small(spark, 6).repartition(3), "bronze", "t", "2026-01-01")
+    row = lake.partition_inventory("bronze", ["t"]).first()
+    assert row["linhas"] == 6 and row["arquivos"] >= 1 and row["bytes"] > 0 and row["arquivos_completos"] == 1

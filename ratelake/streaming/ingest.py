@@ -13,8 +13,9 @@ One Structured Streaming query reads raw deliveries, and each micro-batch is han
    partitions ``rota=aceito|dlq / data_processamento=<day> / lote=<batch id>``.
 
 Writes replace exactly the partitions of their batch id, so a batch re-run after a
-failure (Spark re-runs it with the same id and input) leaves no duplicates, and its own
-earlier attempt is ignored when looking up known ids. Progress is committed by Spark
+failure (Spark re-runs it with the same id and input) leaves no duplicates: it reuses the
+processing day of its earlier attempt, and that attempt is ignored when looking up known
+ids. Progress is committed by Spark
 only after ``foreachBatch`` returns, i.e. after the write.
 """
 
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from ratelake import config as C
 from ratelake.plans import events as ev
 from ratelake.session import RunClock
-from ratelake.sources.lake import exists
+from ratelake.sources.lake import exists, list_dirs
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("id_mensagem", T.LongType()),
@@ -93,6 +94,16 @@ class EventLog:
         df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/rota={ROUTE_DLQ}")
         return df.select("payload", "motivo")
 
+    def day_of_batch(self, batch_id: int) -> str | None:
+        """Processing day of an earlier attempt of a micro-batch, if it left partitions."""
+        prefix = f"{C.EVENT_LOG_PARTITION}="
+        for route in (ROUTE_ACCEPTED, ROUTE_DLQ):
+            base = f"{self.root}/rota={route}"
+            for d in list_dirs(self.spark, base):
+                if d.startswith(prefix) and exists(self.spark, f"{base}/{d}/{BATCH_COLUMN}={batch_id}"):
+                    return d[len(prefix):]
+        return None
+
     def known_ids(self, exclude_batch: int) -> DataFrame | None:
         """Ids accepted by earlier micro-batches (not by an earlier attempt of this one)."""
         if not exists(self.spark, f"{self.root}/rota={ROUTE_ACCEPTED}"):
@@ -164,7 +175,8 @@ class Consumer:
             out = stamped.withColumn("rota", F.lit(ROUTE_ACCEPTED)).unionByName(
                 ev.dead_letters(classified).withColumn("rota", F.lit(ROUTE_DLQ)),
                 allowMissingColumns=True)
-            out = out.withColumns({C.EVENT_LOG_PARTITION: F.lit(clock.day),
+            day = self.log.day_of_batch(batch_id) or clock.day
+            out = out.withColumns({C.EVENT_LOG_PARTITION: F.lit(day),
                                    BATCH_COLUMN: F.lit(batch_id)})
             if n_accepted + malformed > 0:
                 (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -82,3 +82,15 @@ def test_stream_in_slices_equals_batch(spark):
     assert_same_rows(running.result().select(*cols).collect(), batch.select(*cols).collect(), cols)
     logged = consumer.log.accepted().select(*C.EVENT_FIELDS)
     assert_same_rows(logged.collect(), ind.accepted.collect(), list(C.EVENT_FIELDS))
+
+
+def test_rerun_of_a_batch_replaces_its_own_partitions(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    landing, log, ck = f"{root}/landing", f"{root}/log", f"{root}/ck"
+    _write_batch(spark, landing, 1)
+    consumer = Consumer(spark, landing, log, ck)
+    batch = spark.read.schema(MESSAGE_SCHEMA).parquet(landing)
+    consumer.process(batch, 0)
+    consumer.process(batch, 0)
+    assert consumer.log.accepted().count() == 2
+    assert consumer.log.dead_letters().count() == 4

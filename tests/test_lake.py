@@ -79,3 +79,39 @@ def test_partition_inventory_sizes(spark):
     lake.write_snapshot(small(spark, 6).repartition(3), "bronze", "t", "2026-01-01")
     row = lake.partition_inventory("bronze", ["t"]).first()
     assert row["linhas"] == 6 and row["arquivos"] >= 1 and row["bytes"] > 0 and row["arquivos_completos"] == 1
+
+
+def test_jobs_require_their_inputs(spark, sf0001):
+    from ratelake.jobs.gold import silver_to_gold
+    from ratelake.jobs.silver import bronze_to_silver
+    from ratelake.jobs.bronze import load_sources
+    from ratelake.streaming.ingest import EventLog
+    root = tempfile.mkdtemp(prefix="run-")
+    lake = Lake(spark, root)
+    with pytest.raises(SnapshotMissing, match="bronze_to_silver"):
+        silver_to_gold(spark, lake)
+    with pytest.raises(SnapshotMissing, match="batch_to_bronze"):
+        bronze_to_silver(spark, lake, EventLog(spark, f"{root}/log"))
+    batch_to_bronze(spark, lake, load_sources(spark, sf0001), day="2026-01-01")
+    with pytest.raises(FileNotFoundError, match="stream_to_bronze"):
+        bronze_to_silver(spark, lake, EventLog(spark, f"{root}/log"))
+    assert not lake.complete_days("silver", "alunos")
+
+
+def test_failed_input_check_writes_nothing(spark, sf0001):
+    from ratelake import config as C
+    from ratelake.jobs.bronze import load_sources
+    from ratelake.jobs.silver import bronze_to_silver
+    from ratelake.operators.checks import CheckFailed
+    from ratelake.streaming.ingest import Consumer
+    root = tempfile.mkdtemp(prefix="run-")
+    lake = Lake(spark, root)
+    sources = load_sources(spark, sf0001)
+    sources["diretorio_municipio"] = sources["diretorio_municipio"].unionByName(sources["diretorio_municipio"])
+    batch_to_bronze(spark, lake, sources, day="2026-01-01")
+    consumer = Consumer(spark, sf0001, f"{root}/log", f"{root}/ck", pattern=f"{C.MESSAGES_TABLE}.parquet")
+    consumer.drain()
+    with pytest.raises(CheckFailed, match="directory"):
+        bronze_to_silver(spark, lake, consumer.log, day="2026-01-01")
+    for table in ("alunos", "municipio", "estimativa_2025"):
+        assert not lake.complete_days("silver", table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,16 @@ from ratelake.sources.lake import Lake
 from ratelake.sources.tables import read_table
 
 
+def in_parallel(fn, items: list, workers: int = 8) -> dict:
+    """``{item: fn(item)}``, submitting the independent Spark jobs from a few threads at once.
+
+    Loads of different tables share no data, so running them concurrently lets small
+    tables fill the cluster instead of waiting behind each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return dict(zip(items, pool.map(fn, items)))
+
+
 @dataclass
 class JobResult:
     report: DataFrame
@@ -25,17 +36,18 @@ def batch_to_bronze(spark: SparkSession, lake: Lake, sources: dict[str, DataFram
                     fresh_counts: dict[str, DataFrame] | None = None) -> JobResult:
     """Copy each source table whole into bronze partition ``day`` and reconcile row counts.
 
-    Each copy adds ``_ingestion_timestamp`` (one value per run) and ``_source``. Rows are
-    counted while writing and compared with a fresh count of every source after the loads
+    Each copy adds ``_ingestion_timestamp`` (one value per run) and ``_source``. Tables are
+    loaded concurrently. Rows are counted while writing and compared with a fresh count of every source after the loads
     (one Spark job for all tables). A divergence does not stop the other tables, but the
     run is reported as failed.
     """
     clock = clock or RunClock()
     day = day or clock.day
-    written = {}
-    for table, df in sources.items():
-        stamped = lineage_stamp(df, clock.timestamp(), "_ingestion_timestamp", source=table)
-        written[table] = lake.write_snapshot(stamped, "bronze", table, day).rows
+    def load(table: str) -> int:
+        stamped = lineage_stamp(sources[table], clock.timestamp(), "_ingestion_timestamp", source=table)
+        return lake.write_snapshot(stamped, "bronze", table, day).rows
+
+    written = in_parallel(load, list(sources))
     recount = {t: (fresh_counts or {}).get(t, df) for t, df in sources.items()}
     source_counts = count_all(recount)
     rows = [(t, written[t], source_counts[t], "OK" if written[t] == source_counts[t] else "DIVERGIU")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratelake import config as C
 from ratelake.operators import checks
+from ratelake.jobs.bronze import in_parallel
 from ratelake.plans.indicator import Indicator, silver_targets
 from ratelake.session import RunClock
 from ratelake.sources.lake import Lake
@@ -59,12 +60,13 @@ def build_silver(spark: SparkSession, lake: Lake, event_log: EventLog,
 
 def write_layer(spark: SparkSession, lake: Lake, plans: dict[str, DataFrame], layer: str,
                 day: str, job: str) -> DataFrame:
-    """Write each plan as a snapshot, reread them all (one counting job) and report rows
-    written against rows reread."""
-    written = {}
-    for table, df in plans.items():
-        written[table] = lake.write_snapshot(df, layer if table != "quarentena_alunos" else "quarentena",
-                                             table if table != "quarentena_alunos" else "alunos", day)
+    """Write each plan as a snapshot (concurrently), reread them all (one counting job) and
+    report rows written against rows reread."""
+    def write(table: str):
+        return lake.write_snapshot(plans[table], layer if table != "quarentena_alunos" else "quarentena",
+                                   table if table != "quarentena_alunos" else "alunos", day)
+
+    written = in_parallel(write, list(plans))
     reread = checks.count_all({t: lake.spark.read.parquet(w.path) for t, w in written.items()})
     rows = [(job, t, w.rows, reread[t], "OK" if reread[t] == w.rows else "DIVERGIU")
             for t, w in written.items()]

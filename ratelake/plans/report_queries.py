@@ -267,6 +267,36 @@ def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+BACKTEST_YEAR = 2024
+
+
+def estimate_backtest(spark: SparkSession, folder: str, year: int = BACKTEST_YEAR) -> DataFrame:
+    """How well the stream estimate method reproduces an official year.
+
+    The year's complete cases (students with a score and a weight) are treated as if
+    they had arrived as events: public network by the microdata's labels, success when
+    the score reaches the cutoff, weighted per municipality exactly as the stream
+    estimate is. Each municipality's estimate is set beside its published public-network
+    rate of that year.
+    """
+    ind = Indicator(spark, folder)
+    cases = transform.complete_cases(ind.table("alunos"), year).select(
+        "id_municipio", "rede", "proficiencia", "peso_aluno")
+    sums = event_sums(cases, ind.student_networks)
+    rated = sums.select("id_municipio", F.col("alunos_total").alias("eventos"),
+                        F.when(F.col("soma_peso") != 0,
+                               F.lit(100.0) * F.col("soma_peso_sucesso") / F.col("soma_peso"))
+                        .alias("taxa_estimada"))
+    official = (read_table(spark, folder, "municipio")
+                .filter((F.col("ano") == year) & (F.col("rede") == C.PUBLIC_NETWORK_CODE))
+                .select("id_municipio", "taxa_alfabetizacao"))
+    joined = official.join(rated, "id_municipio", "left")
+    return joined.select(
+        F.lit(year).cast("bigint").alias("ano"), "id_municipio", "eventos", "taxa_estimada",
+        "taxa_alfabetizacao",
+        (F.col("taxa_estimada") - F.col("taxa_alfabetizacao")).alias("diferenca"))
+
+
 def results_listing(spark: SparkSession, folder: str, n: int = LISTING_N) -> DataFrame:
     """The first n municipal results by year, municipality, grade and network."""
     order = [F.asc_nulls_last(c) for c in ("ano", "id_municipio", "serie", "rede")]

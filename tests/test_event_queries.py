@@ -134,3 +134,33 @@ def test_ingest_counters_match_python(spark, folder_name):
     got = stream_queries.ingest_counters(spark, folder).first()
     assert (got["lidos"], got["validos"], got["duplicados"], got["malformados"]) == (
         len(rows), accepted, len(rows) - malformed - accepted, malformed)
+
+
+def test_estimate_backtest_matches_python(spark):
+    from ratelake.plans import report_queries
+    folder = os.path.join(data_root(), "sf0.01")
+    dic = read_table(spark, folder, "dicionario").collect()
+    labels = {r["chave"]: r["valor"] for r in dic if r["id_tabela"] == "alunos" and r["nome_coluna"] == "rede"}
+    sums = defaultdict(lambda: [0, 0.0, 0.0])
+    import math
+    for r in read_table(spark, folder, "alunos").collect():
+        p, w = r["proficiencia"], r["peso_aluno"]
+        if r["ano"] != 2024 or p is None or w is None or math.isnan(p) or math.isnan(w):
+            continue
+        if labels.get(r["rede"]) not in C.PUBLIC_NETWORK_LABELS:
+            continue
+        s = sums[r["id_municipio"]]
+        s[0] += 1
+        s[1] += w if p >= C.LITERACY_CUTOFF else 0.0
+        s[2] += w
+    official = {r["id_municipio"]: r["taxa_alfabetizacao"] for r in read_table(spark, folder, "municipio").collect()
+                if r["ano"] == 2024 and r["rede"] == "5"}
+    got = {r["id_municipio"]: r for r in report_queries.estimate_backtest(spark, folder).collect()}
+    assert set(got) == set(official)
+    for k, r in got.items():
+        if k in sums:
+            n, sws, sw = sums[k]
+            assert r["eventos"] == n and abs(r["taxa_estimada"] - 100.0 * sws / sw) < 1e-9
+            assert abs(r["diferenca"] - (r["taxa_estimada"] - official[k])) < 1e-9
+        else:
+            assert r["eventos"] is None and r["taxa_estimada"] is None

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 #: Bytes of the short strings, window starts in a segment at most, bytes hashed at once.
 SHORT, LONGEST, CHUNK = 64, 512, 1 << 20
 #: Bytes of segments whose suffixes are ordered at once, and windows compared at once.
-BATCH, ORDERED = 8 << 20, 20_000
+BATCH, ORDERED = 2 << 20, 10_000
 #: Different segments under one hash up to which one task orders them.
 GROUP = 20_000
 FACTOR = 0x9E3779B97F4A7C15

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,6 +36,8 @@ OWN_SHARE, PAIR_SHARE, SENT_SHARE = 1e-4, 2e-3, 1e-6
 ENDINGS = 512
 #: Words a worker remembers or counts before it starts afresh, and tokens counted at once.
 REMEMBERED_WORDS, TOKENS = 400_000, 2_000_000
+#: Texts scored or counted at once.
+TEXTS = 200
 PRIOR, SPACE = 0.1, b" "
 
 
@@ -174,14 +176,20 @@ class Places(dict):
         self.own = own
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > len(self.own) + REMEMBERED_WORDS:
             self.clear()
             self.update(zip(self.own, range(len(self.own))))
         place = self[word] = len(self.own) + zlib.crc32(word[-2:]) % ENDINGS
         return place
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    def of(self, texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The tokens of some texts in one row, the number of each, and the tokens per text."""
+        words, sizes = [], []
+        for text in texts:
+            own = tokens(text)
+            words += own
+            sizes.append(len(own))
+        return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.array(sizes, np.int64)
 
 
 @dataclass
@@ -201,27 +209,28 @@ class ContextTree:
     gains: np.ndarray
 
     @staticmethod
-    def numbered(places: np.ndarray, own: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def numbered(places: np.ndarray, sizes: np.ndarray, own: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token its context of one word, of two (-1 if not both are very frequent) and its own number."""
-        start = own + ENDINGS
+        start, firsts = own + ENDINGS, np.cumsum(sizes) - sizes
         before = np.r_[start, places[:-1]]
-        second = np.r_[start, start, places[:-2]][:len(places)]
+        before[firsts] = start
+        second = np.r_[start, before[:-1]]
+        second[firsts] = start
         two = np.where((before < pairs) & (second < pairs), start + 1 + second * pairs + before, -1)
         return before, two, np.minimum(places, own)
 
-    def gain(self, places: np.ndarray) -> float:
-        """Sum over a text's tokens, each in its longest known context."""
+    def gain(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The gain of each token in its longest known context."""
         if not len(self.contexts):
-            return 0.0
-        one, two, word = self.numbered(places, self.own, self.pairs)
+            return np.zeros(len(places))
+        one, two, word = self.numbered(places, sizes, self.own, self.pairs)
         at = np.minimum(np.searchsorted(self.contexts, two), len(self.contexts) - 1)
         context = np.where(self.contexts[at] == two, two, one)
         at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
         known = self.contexts[at] == context
         key = context * (self.own + 1) + word
         place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        gains = np.where(self.keys[place] == key, self.gains[place], self.falls[at])
-        return float(gains[known].sum())
+        return np.where(known, np.where(self.keys[place] == key, self.gains[place], self.falls[at]), 0.0)
 
 
 def grow_contexts(keys: np.ndarray, times: np.ndarray, root: np.ndarray, own: int, pairs: int) -> ContextTree:
@@ -270,8 +279,9 @@ def train_contexts(texts: DataFrame, common: dict[bytes, int], all_tokens: int,
             return pd.DataFrame({"key": keys, "times": times})
 
         for batch in batches:
-            for text in batch["text"]:
-                one, two, word = ContextTree.numbered(places.of(tokens(text)), len(own), pairs)
+            for at in range(0, len(batch), TEXTS):
+                _, found, sizes = places.of(batch["text"].iloc[at:at + TEXTS])
+                one, two, word = ContextTree.numbered(found, sizes, len(own), pairs)
                 waiting += [one * (len(own) + 1) + word, (two * (len(own) + 1) + word)[two >= 0]]
                 size += len(word)
                 if size > TOKENS:
@@ -308,36 +318,44 @@ def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_
              .sort_values(["times", "word"], ascending=[False, True]))
     common = dict(zip(map(bytes, table["word"]), table["times"].tolist()))
     own, tree = train_contexts(learned, common, all_tokens, kinds)
-    sent = documents.sparkSession.sparkContext.broadcast((train_speller(counts), own, tree, common))
+    speller, words = train_speller(counts), list(common)
     whole = all_tokens + PRIOR * (kinds + 1)
+    times = np.array([*common.values()], float)
+    spellings = np.array([speller.word(w) for w in words])
+    place = Places(own)
+    # By number of a word among the common ones and the endings behind them.
+    base = np.r_[np.log10((times + PRIOR) / whole), np.zeros(ENDINGS)]
+    root = np.r_[np.log10((times + kinds * 10**spellings) / (all_tokens + kinds or 1)), np.zeros(ENDINGS)]
+    contexts = np.r_[np.array([place[w] for w in words], np.int64), len(own) + np.arange(ENDINGS)]
+    sent = documents.sparkSession.sparkContext.broadcast((speller, tree, words, base, root, contexts))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller, own, tree, common = sent.value
-        places, spelled = Places(own), {}
-        base = {w: float(np.log10((n + PRIOR) / whole)) for w, n in common.items()}
-        root = {w: float(np.log10((n + kinds * 10 ** speller.word(w)) / (all_tokens + kinds))) for w, n in common.items()}
+        speller, tree, common, base, root, contexts = sent.value
+        numbers, spelled = Places(common), {}
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, names, rare, fixed = batch.iloc[at:at + 500], [], [], []
-                for place, text in enumerate(part["text"]):
-                    words = tokens(text)
-                    known = [base[w] for w in words if w in base]
-                    others = Counter(w for w in words if w not in base) if len(known) < len(words) else {}
-                    if len(spelled) > REMEMBERED_WORDS:
-                        spelled.clear()
-                    for w in others:
-                        if w not in spelled:
-                            spelled[w] = speller.word(w)
-                    likely = tree.gain(places.of(words)) + sum(root[w] for w in words if w in root)
-                    fixed += [(len(words), len(known), sum(known), likely)] + [None] * (len(others) - 1)
-                    rare += [(w, n, spelled[w]) for w, n in others.items()]
-                    if not others:  # a key that no word has, since words hold no space
-                        rare.append((b"%d %d" % (at + place, len(text or b"")), 0, 0.0))
-                    names += [place] * max(1, len(others))
-                table = pd.DataFrame(rare, columns=["word", "here", "spelled"])
-                table["fixed"] = [f and dict(zip(("tokens", "known", "base", "score"), f)) for f in fixed]
-                table.insert(0, "id", part["id"].take(names).array)
-                yield table
+            for at in range(0, len(batch), TEXTS):
+                part = batch.iloc[at:at + TEXTS]
+                words, number, sizes = numbers.of(part["text"])
+                text = np.repeat(np.arange(len(part)), sizes)
+                likely = root[number] + tree.gain(contexts[number], sizes)
+                sums = [sizes, np.bincount(text, number < len(common), len(part)).astype(int),
+                        np.bincount(text, base[number], len(part)), np.bincount(text, likely, len(part))]
+                rare = np.flatnonzero(number >= len(common))
+                others = Counter(zip(text[rare].tolist(), map(words.__getitem__, rare.tolist())))
+                if len(spelled) > REMEMBERED_WORDS:
+                    spelled.clear()
+                for _, word in others:
+                    if word not in spelled:
+                        spelled[word] = speller.word(word)
+                # Sums go with keys that no word has, since words hold no space.
+                marks = [b"%d %d" % (at + i, size) for i, size in enumerate(sizes.tolist())]
+                names = [i for i, _ in others]
+                yield pd.DataFrame({
+                    "id": part["id"].take([*range(len(part)), *names]).array,
+                    "word": [*marks, *(w for _, w in others)], "here": [0] * len(part) + list(others.values()),
+                    "spelled": [0.0] * len(part) + [spelled[w] for _, w in others],
+                    "fixed": [dict(zip(("tokens", "known", "base", "score"), f)) for f in zip(*(x.tolist() for x in sums))]
+                    + [None] * len(others)})
 
     id_type = documents.schema[id_column].dataType.simpleString()
     parts = texts.select("id", "text").mapInPandas(look_up, (

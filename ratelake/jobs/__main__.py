@@ -1,4 +1,4 @@
-"""Run one lake job: ``spark-submit ratelake/jobs/__main__.py <job> --lake URI [--sources URI] [--day D]``.
+"""Run one lake job: ``spark-submit lake_job.py <job> --lake URI [--sources URI] [--day D]``.
 
 Jobs: ``batch_to_bronze`` (needs --sources), ``stream_to_bronze`` (needs --sources, a folder
 of message files), ``bronze_to_silver`` and ``silver_to_gold``. The per-table report is
@@ -12,7 +12,7 @@ import sys
 
 from ratelake import config as C
 from ratelake.jobs.bronze import batch_to_bronze, load_sources
-from ratelake.jobs.gold import silver_to_gold
+from ratelake.jobs.gold import GOLD_TABLE, silver_to_gold
 from ratelake.jobs.silver import bronze_to_silver
 from ratelake.session import RunClock, build_session
 from ratelake.sources.lake import Lake
@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         report = silver_to_gold(spark, lake, args.day, clock)
     rows = report.collect()
     report.show(truncate=False)
+    layer, table, by = (("quarentena", "alunos", ["motivo_quarentena"]) if args.job == "bronze_to_silver"
+                        else ("gold", GOLD_TABLE, ["ano", "origem"]))
+    lake.latest_snapshot(layer, table).groupBy(*by).count().orderBy(*by).show(truncate=False)
     return 0 if all(r["status"] == "OK" for r in rows) else 1
 
 

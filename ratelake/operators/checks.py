@@ -43,13 +43,17 @@ def _keyed(findings: DataFrame, name: str) -> DataFrame:
 
 
 def run_checks(checks: list[Check], sample: int = 20) -> None:
-    """Evaluate every check in one Spark job; raise :class:`CheckFailed` on the first broken rule."""
+    """Evaluate every check in one Spark job; raise :class:`CheckFailed` on the first broken rule.
+
+    Each check gives at most ``sample`` findings, so those of one never hide another's.
+    """
     if not checks:
         return
-    union = _keyed(checks[0].findings, checks[0].name)
-    for c in checks[1:]:
-        union = union.unionByName(_keyed(c.findings, c.name))
-    hits = union.limit(sample).collect()
+    found = [_keyed(c.findings.limit(sample), c.name) for c in checks]
+    union = found[0]
+    for f in found[1:]:
+        union = union.unionByName(f)
+    hits = union.collect()
     flagged = {r["regra"] for r in hits}
     for c in checks:
         if c.name not in flagged:

@@ -15,19 +15,6 @@ from ratelake.functions.contract import event_columns, parse_payload, payload_te
 ARRIVAL_ORDER = ("publicado_em", "id_mensagem")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's cores when the input has fewer splits.
-
-    Parsing and judging JSON is CPU-bound; a backlog stored in a few large row groups
-    would otherwise be judged by a few tasks. Inputs with enough splits (any sizeable
-    lake) are left alone, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Each delivery with ``motivo``, the first contract check it fails (null when valid),
     and the eight contract fields as far as they can be read (meaningful when valid).
@@ -38,7 +25,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     not rewritten into dozens of copies of the parse and checks below it: each row is
     parsed and judged exactly once whatever consumers do with the result.
     """
-    parsed = spread(messages).select(
+    parsed = messages.select(
         *messages.columns, parse_payload(payload_text(F.col("payload"))).alias("__v"))
     verdict = F.struct(rejection_reason(F.col("__v")).alias("motivo"),
                        *event_columns(F.col("__v")))

@@ -12,7 +12,8 @@ from ratelake.plans.indicator import Indicator, indicator_series
 RANKING_YEAR = 2024
 RANKING_K = 10
 TRAJECTORY_K = 3
-LOW_PARTICIPATION = 80.0
+# Points between the recomputed rate and the adjusted one from which the measurement is in doubt.
+MEASUREMENT_GAP = 10.0
 
 
 def _official() -> Column:
@@ -66,21 +67,21 @@ def entity_trajectory(spark: SparkSession, folder: str, ids: DataFrame | None =
 
 
 def priority_quadrants(spark: SparkSession, folder: str, year: int = RANKING_YEAR,
-                       low_participation: float = LOW_PARTICIPATION) -> DataFrame:
+                       measurement_gap: float = MEASUREMENT_GAP) -> DataFrame:
     """Municipalities below target split into learning and measurement problems.
 
     ``perda_participacao`` is how much of the recomputed rate is lost to absence
-    (recomputed rate minus adjusted rate). Below-target municipalities whose participation
-    is under ``low_participation`` are measurement problems: the result itself is fragile.
-    The others, with most students assessed, are learning problems.
+    (recomputed rate minus adjusted rate), which measures how uncertain the result is.
+    Below-target municipalities where it reaches ``measurement_gap`` points are measurement
+    problems; the others, with most students assessed, are learning problems.
     """
     ind = Indicator(spark, folder)
     below = ind.series.filter(_official() & (F.col("ano") == year) & (F.col("distancia_meta") < 0))
     metrics = ind.metrics.select("ano", "id_municipio", "taxa_oficial_calculada")
     rows = below.join(metrics, ["ano", "id_municipio"], "left")
     loss = F.col("taxa_oficial_calculada") - F.col("taxa_ajustada")
-    quadrant = (F.when(F.col("percentual_participacao").isNull(), F.lit("sem_microdados"))
-                .when(F.col("percentual_participacao") < low_participation, F.lit("problema_de_medicao"))
+    quadrant = (F.when(loss.isNull(), F.lit("sem_microdados"))
+                .when(loss >= measurement_gap, F.lit("problema_de_medicao"))
                 .otherwise(F.lit("problema_de_aprendizagem")))
     return rows.select("ano", "id_municipio", "nome", "sigla_uf", "taxa", "meta_taxa",
                        "distancia_meta", "percentual_participacao", "taxa_ajustada",

@@ -246,27 +246,24 @@ class Indicator:
         scopes = scopes or ("students", "results", "estimates")
         municipio = municipio if municipio is not None else self.table("municipio")
         directory = self.table("diretorio_municipio").select("id_municipio")
-        current = current_targets_long(self.table("meta_alfabetizacao_municipio"), ["id_municipio"]) \
-            .select("id_municipio", "ano_meta")
+        current = targets.latest_vintage(self.table("meta_alfabetizacao_municipio"), "ano").select("id_municipio")
         slices = []
         if "students" in scopes or "estimates" in scopes:
             slices.append(("alunos", "rede"))
         if "results" in scopes:
             slices.append(("uf", "rede"))
         out = [transform.dictionary_conflicts_of(self.table("dicionario"), slices)]
-        by_place, by_year = [], []
+        by_place = []
         if "results" in scopes:
             by_place.append(municipio.select("id_municipio"))
-            by_year.append(municipio.select("id_municipio", F.col("ano").alias("ano_meta")))
             out.append(checks.all_match(municipio, directory, ["id_municipio"], name="results x directory"))
         if "estimates" in scopes:
             estimated = event_sums(self.accepted, self.student_networks).select("id_municipio")
             by_place.append(estimated)
-            by_year.append(estimated.withColumn("ano_meta", F.lit(C.ESTIMATE_YEAR).cast("bigint")))
         if by_place:
             out.append(checks.many_to_one(_union(by_place), directory, ["id_municipio"],
                                           name="directory lookups"))
-            out.append(checks.many_to_one(_union(by_year), current, ["id_municipio", "ano_meta"],
+            out.append(checks.many_to_one(_union(by_place), current, ["id_municipio"],
                                           name="current target lookups"))
         return out
 

@@ -17,7 +17,7 @@ from ratelake.jobs.gold import GOLD_TABLE, silver_to_gold as run_silver_to_gold
 from ratelake.jobs.silver import bronze_to_silver as run_bronze_to_silver
 from ratelake.session import RunClock, fresh_folder
 from ratelake.sources import inventory
-from ratelake.operators.checks import count_all
+from ratelake.operators.checks import CheckFailed, count_all
 from ratelake.sources.lake import Lake, data_files
 from ratelake.sources.tables import read_table
 from ratelake.streaming.ingest import Consumer
@@ -55,6 +55,7 @@ def run_pipeline(spark: SparkSession, folder: str, until: str = "gold",
     clock = clock or RunClock()
     lake = new_lake(spark)
     run = PipelineRun(lake, run_batch_to_bronze(spark, lake, load_sources(spark, folder), clock=clock))
+    fail_on_divergence(run.bronze.report.collect(), "reconciliacao")
     if until == "bronze":
         return run
     run.consumer = drain_messages(spark, folder, lake)
@@ -65,11 +66,18 @@ def run_pipeline(spark: SparkSession, folder: str, until: str = "gold",
     return run
 
 
+def fail_on_divergence(rows: list, status: str) -> None:
+    """End the run as failed, with the whole report, if a table's counts diverged."""
+    if any(r[status] != "OK" for r in rows):
+        raise CheckFailed("diverging tables: " + "; ".join(str(r.asDict()) for r in rows))
+
+
 def timed_report(job, lake: Lake) -> DataFrame:
     """A job's per-table report with the job's seconds (shared evenly) and bytes on storage."""
     start = time.time()
     report = job()
     rows = report.collect()
+    fail_on_divergence(rows, "status")
     seconds = (time.time() - start) / max(len(rows), 1)
     out = []
     for r in rows:

@@ -30,8 +30,10 @@ def contract_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_route(spark: SparkSession, folder: str) -> DataFrame:
-    """Original bytes and reason of every delivery that fails the contract."""
-    return ev.dead_letters(Indicator(spark, folder).classified)
+    """The dead-letter table after one consumer run, which writes it together with the accepted events."""
+    consumer, _ = _consumer(spark, folder)
+    consumer.drain()
+    return consumer.log.dead_letters()
 
 
 def inspect_dead_letters(dead: DataFrame) -> DataFrame:

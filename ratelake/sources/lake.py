@@ -19,6 +19,10 @@ class SnapshotMissing(RuntimeError):
     """No complete snapshot of a table exists yet."""
 
 
+class SnapshotDiverged(RuntimeError):
+    """A snapshot did not read back as it was written."""
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,6 +93,21 @@ class Lake:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return WriteResult(table, path, int(obs.get["rows"]))
 
+    def add_snapshot(self, df: DataFrame, layer: str, table: str, day: str) -> WriteResult:
+        """Write ``df`` as a new version of the ``day`` partition and reread it.
+
+        Earlier versions of the day stay, so a table that points at one is unchanged until
+        it is repointed. A version that does not read back with the rows written is removed.
+        """
+        taken = {d.split("=", 1)[-1] for d in list_dirs(self.spark, self.table_path(layer, table))}
+        version = next(v for v in (day, *(f"{day}.{n:04d}" for n in range(1, 10_000))) if v not in taken)
+        written = self.write_snapshot(df, layer, table, version)
+        if self.reread_count(written) != written.rows:
+            path, fs = _fs(self.spark, written.path)
+            fs.delete(path, True)
+            raise SnapshotDiverged(f"{table} of {day}: {written.rows} rows written, others read back")
+        return written
+
     def reread_count(self, result: WriteResult) -> int:
         """Rows found on storage in a written partition."""
         return self.spark.read.parquet(result.path).count()
@@ -118,10 +137,10 @@ class Lake:
 
     def dated_snapshot(self, layer: str, table: str, day: str) -> DataFrame:
         """One named day's partition, for audit or reprocessing; fails if it does not exist."""
-        path = self.partition_path(layer, table, day)
-        if not exists(self.spark, f"{path}/_SUCCESS"):
+        versions = [d for d in self.complete_days(layer, table) if d.split(".")[0] == day]
+        if not versions:
             raise SnapshotMissing(f"no complete {layer} snapshot of {table} on {day}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(self.partition_path(layer, table, versions[-1]))
 
     def partition_inventory(self, layer: str, tables: list[str]) -> DataFrame:
         """Per (table, day) partition: rows, data bytes, data files and whether it holds one
@@ -138,7 +157,7 @@ class Lake:
                 complete = exists(self.spark, f"{path}/_SUCCESS")
                 rows = self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas"))
                 parts.append(rows.select(
-                    F.lit(t).alias("tabela"), F.to_date(F.lit(d[len(prefix):])).alias("data"), "linhas",
+                    F.lit(t).alias("tabela"), F.to_date(F.lit(d[len(prefix):].split(".")[0])).alias("data"), "linhas",
                     F.lit(sum(n for _, n in files)).cast("bigint").alias("bytes"),
                     F.lit(len(files)).cast("bigint").alias("arquivos"),
                     F.lit(1 if complete else 0).alias("arquivos_completos")))

@@ -39,21 +39,25 @@ class RunningEstimate:
     def result_path(self) -> str:
         return f"{self.root}/resultado"
 
-    def _previous(self, batch_id: int) -> DataFrame | None:
-        versions = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.state_root)
-                    if d.startswith("lote=")]
-        older = [v for v in versions if v < batch_id]
-        if not older:
-            return None
-        return self.spark.read.parquet(f"{self.state_root}/lote={max(older)}")
-
-    def update(self, accepted: DataFrame, batch_id: int) -> None:
-        sums = event_sums(accepted, self.networks)
-        prev = self._previous(batch_id)
-        if prev is not None:
-            sums = rollup_sums(prev.unionByName(sums), ["id_municipio"])
-        sums.write.mode("overwrite").parquet(f"{self.state_root}/lote={batch_id}")
-        state = self.spark.read.parquet(f"{self.state_root}/lote={batch_id}")
+    def _versions(self) -> list[tuple[int, str]]:
+        """Number and micro-batch of every kept state, oldest first."""
+        names = [d.split("=", 1)[1] for d in list_dirs(self.spark, self.state_root) if d.startswith("versao=")]
+        return sorted((int(n.split("_", 1)[0]), n.split("_", 1)[1]) for n in names)
+
+    def update(self, accepted: DataFrame, batch: str) -> None:
+        """Add the accepted events of a micro-batch, named uniquely among all streams.
+
+        A micro-batch that runs again replaces the state it left and starts from the one before.
+        """
+        sums, versions = event_sums(accepted, self.networks), self._versions()
+        number = next((n for n, b in versions if b == batch), versions[-1][0] + 1 if versions else 0)
+        older = [v for v in versions if v[0] < number]
+        if older:
+            previous = self.spark.read.parquet("{}/versao={}_{}".format(self.state_root, *older[-1]))
+            sums = rollup_sums(previous.unionByName(sums), ["id_municipio"])
+        path = f"{self.state_root}/versao={number}_{batch}"
+        sums.write.mode("overwrite").parquet(path)
+        state = self.spark.read.parquet(path)
         estimated = state.select("id_municipio")
         run_checks(estimate_checks(estimated, self.directory, self.targets))
         result = estimate_from_sums(state, self.directory, self.targets, RunClock())

@@ -10,9 +10,10 @@ One Structured Streaming query reads raw deliveries, and each micro-batch is han
    the batch's row count, are broadcast and semi-joined to the log's id column, so the log
    is scanned without a shuffle and only the few matches are joined back;
 4. accepted events and dead letters are written together, in one job commit, as the
-   partitions ``rota=aceito|dlq / data_processamento=<day> / lote=<batch id>``.
+   partitions ``rota=aceito|dlq / data_processamento=<day> / lote=<stream id>-<batch id>``.
 
-Writes replace exactly the partitions of their batch id, so a batch re-run after a
+The stream id is that of the checkpoint, so streams that share a log never touch each
+other's partitions. Writes replace exactly the partitions of their own batch, so a batch re-run after a
 failure (Spark re-runs it with the same id and input) leaves no duplicates: it reuses the
 processing day of its earlier attempt, and that attempt is ignored when looking up known
 ids. Progress is committed by Spark
@@ -21,8 +22,10 @@ only after ``foreachBatch`` returns, i.e. after the write.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,17 +97,17 @@ class EventLog:
         df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/rota={ROUTE_DLQ}")
         return df.select("payload", "motivo")
 
-    def day_of_batch(self, batch_id: int) -> str | None:
+    def day_of_batch(self, batch: str) -> str | None:
         """Processing day of an earlier attempt of a micro-batch, if it left partitions."""
         prefix = f"{C.EVENT_LOG_PARTITION}="
         for route in (ROUTE_ACCEPTED, ROUTE_DLQ):
             base = f"{self.root}/rota={route}"
             for d in list_dirs(self.spark, base):
-                if d.startswith(prefix) and exists(self.spark, f"{base}/{d}/{BATCH_COLUMN}={batch_id}"):
+                if d.startswith(prefix) and exists(self.spark, f"{base}/{d}/{BATCH_COLUMN}={batch}"):
                     return d[len(prefix):]
         return None
 
-    def known_ids(self, exclude_batch: int) -> DataFrame | None:
+    def known_ids(self, exclude_batch: str) -> DataFrame | None:
         """Ids accepted by earlier micro-batches (not by an earlier attempt of this one)."""
         if not exists(self.spark, f"{self.root}/rota={ROUTE_ACCEPTED}"):
             return None
@@ -112,7 +115,7 @@ class EventLog:
         return df.filter(F.col(BATCH_COLUMN) != exclude_batch).select("id_evento")
 
 
-def accept_batch(classified: DataFrame, log: EventLog, batch_id: int,
+def accept_batch(classified: DataFrame, log: EventLog, batch: str,
                  deliveries: int | None = None) -> DataFrame:
     """The events of one micro-batch that are accepted: first valid copy, id not yet logged.
 
@@ -121,7 +124,7 @@ def accept_batch(classified: DataFrame, log: EventLog, batch_id: int,
     every task without shuffling the log. Larger batches fall back to a shuffled join.
     """
     firsts = ev.first_valid(classified)
-    known = log.known_ids(batch_id)
+    known = log.known_ids(batch)
     if known is None:
         return firsts
     ids = firsts.select("id_evento")
@@ -159,8 +162,13 @@ class Consumer:
             reader = reader.option("maxFilesPerTrigger", str(self.files_per_batch))
         return reader.parquet(self.source).select(*MESSAGE_SCHEMA.fieldNames())
 
+    @cached_property
+    def stream_id(self) -> str:
+        """The id that Spark gave the stream when its checkpoint was new."""
+        return json.loads(self.spark.read.text(f"{self.checkpoint}/metadata").first()[0])["id"]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        clock = RunClock()
+        clock, label = RunClock(), f"{self.stream_id}-{batch_id}"
         classified = ev.classify_messages(batch).persist()
         try:
             tally = classified.agg(F.count(F.lit(1)).alias("lidos"),
@@ -168,21 +176,21 @@ class Consumer:
             read, malformed = int(tally["lidos"]), int(tally["malformados"])
             if read == 0:
                 return
-            accepted = accept_batch(classified, self.log, batch_id, read).persist()
+            accepted = accept_batch(classified, self.log, label, read).persist()
             n_accepted = accepted.count()
             stamped = accepted.withColumns({
                 "_processing_timestamp": clock.timestamp(), "_source": F.lit(C.EVENT_SOURCE)})
             out = stamped.withColumn("rota", F.lit(ROUTE_ACCEPTED)).unionByName(
                 ev.dead_letters(classified).withColumn("rota", F.lit(ROUTE_DLQ)),
                 allowMissingColumns=True)
-            day = self.log.day_of_batch(batch_id) or clock.day
+            day = self.log.day_of_batch(label) or clock.day
             out = out.withColumns({C.EVENT_LOG_PARTITION: F.lit(day),
-                                   BATCH_COLUMN: F.lit(batch_id)})
+                                   BATCH_COLUMN: F.lit(label)})
             if n_accepted + malformed > 0:
                 (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).parquet(self.log.root))
             if self.on_batch is not None:
-                self.on_batch(accepted, batch_id)
+                self.on_batch(accepted, label)
             accepted.unpersist()
             valid = read - malformed
             self.counters.add(read, n_accepted, valid - n_accepted, malformed)

@@ -90,7 +90,7 @@ def test_rerun_of_a_batch_replaces_its_own_partitions(spark):
     _write_batch(spark, landing, 1)
     consumer = Consumer(spark, landing, log, ck)
     batch = spark.read.schema(MESSAGE_SCHEMA).parquet(landing)
-    consumer.process(batch, 0)
+    consumer.drain()
     consumer.process(batch, 0)
     assert consumer.log.accepted().count() == 2
     assert consumer.log.dead_letters().count() == 4

@@ -266,8 +266,10 @@ def grow_contexts(keys: np.ndarray, times: np.ndarray, root: np.ndarray, own: in
     return ContextTree(own, pairs, np.array(kept, np.int64), np.array(falls), join(own_keys, np.int64), join(gains, float))
 
 
-def train_contexts(texts: DataFrame, common: dict[bytes, int], all_tokens: int, kinds: int) -> tuple[list[bytes], ContextTree]:
-    """Grow the upper tree from the training texts, given the counts of common words."""
+def train_contexts(texts: DataFrame, common: dict[bytes, int], chances: np.ndarray,
+                   all_tokens: int) -> tuple[list[bytes], ContextTree]:
+    """Grow the upper tree from the training texts, given the counts of common words, most frequent
+    first, and their chances in the empty context."""
     own = [w for w, n in common.items() if n >= OWN_SHARE * all_tokens]
     pairs = sum(common[w] >= PAIR_SHARE * all_tokens for w in own)
 
@@ -295,7 +297,7 @@ def train_contexts(texts: DataFrame, common: dict[bytes, int], all_tokens: int,
               .groupBy(context.alias("context"))
               .agg(F.sum("times").alias("total"), F.collect_list(F.struct("key", "times")).alias("next"))
               .where(F.col("total") >= OWN_SHARE * all_tokens).select(F.inline("next")).toPandas())
-    root = np.array([common[w] / (all_tokens + kinds) for w in own])
+    root = chances[:len(own)]
     root = np.r_[root, max(1 - root.sum(), 1e-9)]
     return own, grow_contexts(counts["key"].to_numpy(np.int64), counts["times"].to_numpy(np.int64), root, len(own), pairs)
 
@@ -317,15 +319,16 @@ def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_
     table = (counts.where(F.col("times") >= max(2.0, SENT_SHARE * all_tokens)).toPandas()
              .sort_values(["times", "word"], ascending=[False, True]))
     common = dict(zip(map(bytes, table["word"]), table["times"].tolist()))
-    own, tree = train_contexts(learned, common, all_tokens, kinds)
     speller, words = train_speller(counts), list(common)
     whole = all_tokens + PRIOR * (kinds + 1)
     times = np.array([*common.values()], float)
     spellings = np.array([speller.word(w) for w in words])
+    chances = (times + kinds * 10**spellings) / (all_tokens + kinds or 1)
+    own, tree = train_contexts(learned, common, chances, all_tokens)
     place = Places(own)
     # By number of a word among the common ones and the endings behind them.
     base = np.r_[np.log10((times + PRIOR) / whole), np.zeros(ENDINGS)]
-    root = np.r_[np.log10((times + kinds * 10**spellings) / (all_tokens + kinds or 1)), np.zeros(ENDINGS)]
+    root = np.r_[np.log10(chances), np.zeros(ENDINGS)]
     contexts = np.r_[np.array([place[w] for w in words], np.int64), len(own) + np.arange(ENDINGS)]
     sent = documents.sparkSession.sparkContext.broadcast((speller, tree, words, base, root, contexts))
 

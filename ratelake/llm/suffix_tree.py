@@ -1,26 +1,36 @@
 """Language-model scores by probabilistic suffix trees.
 
 A text is a row of words and one end. The upper tree predicts a word from the words before
-it, as many of them as the tree knows as a context. A context is kept when it is frequent
-enough and its next-word distribution differs from that of the next shorter one, by their
-divergence. Distributions are smoothed with the shorter context's, and that of the empty
-context with a lower tree of the same kind, which spells words byte by byte, so no word is
-impossible. Frequent words are predicted one by one in each context, others as a group
-first and then by their own frequency. All counts come from every training word.
+it, as many of them as the tree knows as a context. A context is kept when it was seen a
+fixed number of times and its next-word distribution differs from that of the next shorter
+one, by their divergence. Distributions are smoothed with the shorter context's, and that
+of the empty context with a lower tree of the same kind, which spells words byte by byte,
+so no word is impossible. All counts come from every training word.
+
+The upper tree grows with the corpus, so it is a table and not sent to the tasks. Its rows
+add up: a word's score is that in the empty context, plus what each longer context changes.
+A context changes it by its ``fall``, the share left to words not seen after it, and a word
+seen there by a gain on top. Texts are joined to these rows by 64-bit hashes of words and
+contexts; only the rows most often needed are sent, which saves work and alters no score.
 """
 
 from __future__ import annotations
 
-import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelake.llm.repeats import FACTOR, mixed
+from ratelake.session import fresh_folder
+
 #: Longest context of the lower tree in bytes (with the next byte it fills a 64-bit key).
 DEPTH = 7
 #: Least share of all training bytes that a context must follow. It bounds the lower tree:
@@ -28,12 +38,13 @@ DEPTH = 7
 LEAST_SHARE = 5e-6
 #: Least divergence from the shorter context, in nats per occurrence and over all.
 LEAST_DIVERGENCE, LEAST_GAIN = 0.002, 10.0
-#: Share of the training tokens from which a word is predicted by itself in every context,
-#: from which it is part of contexts of two words, and from which its count is sent to all
-#: tasks; at most the inverse of words have it. The counts of rarer words are joined.
-OWN_SHARE, PAIR_SHARE, SENT_SHARE = 1e-4, 2e-3, 1e-6
-#: Groups, by their last two bytes, in which other words serve as contexts.
-ENDINGS = 512
+#: Longest context of the upper tree in words, and how often a context must have been seen.
+WORDS, LEAST_TIMES = 4, 50
+#: Share of the training tokens from which the row of a word or context is sent to all tasks;
+#: at most the inverse of words have it. All other rows are joined.
+SENT_SHARE = 1e-6
+#: Bits of the filters that spare most lookups of unknown contexts.
+FILTER_BITS = 1 << 27
 #: Words a worker remembers or counts before it starts afresh, and tokens counted at once.
 REMEMBERED_WORDS, TOKENS = 400_000, 2_000_000
 #: Texts scored or counted at once.
@@ -168,138 +179,146 @@ def train_speller(counts: DataFrame) -> Speller:
     return grow(table["size"].to_numpy(np.int64), table["key"].to_numpy(np.int64), table["times"].to_numpy(np.int64))
 
 
-class Places(dict):
-    """Number of each word as a context: its own if frequent, else its ending's, behind those."""
+def word_hash(word: bytes) -> int:
+    """The value of Spark's ``xxhash64``, unsigned."""
+    return xxhash.xxh64_intdigest(word, seed=42)
+
+
+#: Stands before the first word of a text; no word holds a space.
+START = np.uint64(word_hash(SPACE))
+
+
+class Vocabulary(dict):
+    """Number of each word, common ones first and others as they come, and hashes by number."""
 
-    def __init__(self, own: list[bytes]):
-        super().__init__(zip(own, range(len(own))))
-        self.own = own
+    def __init__(self, common: list[bytes]):
+        super().__init__()
+        self.common, self.common_hashes = common, array("Q", map(word_hash, common))
+        self.restart()
+
+    def restart(self) -> None:
+        self.clear()
+        self.update(zip(self.common, range(len(self.common))))
+        self.hashes = self.common_hashes[:]
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > len(self.own) + REMEMBERED_WORDS:
-            self.clear()
-            self.update(zip(self.own, range(len(self.own))))
-        place = self[word] = len(self.own) + zlib.crc32(word[-2:]) % ENDINGS
-        return place
-
-    def of(self, texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The tokens of some texts in one row, the number of each, and the tokens per text."""
+        number = self[word] = len(self)
+        self.hashes.append(word_hash(word))
+        return number
+
+    def of(self, texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of some texts in one row, the number and hash of each, and the tokens per text."""
+        if len(self) > len(self.common) + REMEMBERED_WORDS:
+            self.restart()
         words, sizes = [], []
         for text in texts:
             own = tokens(text)
             words += own
             sizes.append(len(own))
-        return words, np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.array(sizes, np.int64)
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return words, numbers, np.array(self.hashes, np.uint64)[numbers], np.array(sizes, np.int64)
 
 
-@dataclass
-class ContextTree:
-    """The upper tree: log10 of what a context makes of a word's chance in the empty context.
+def contexts_of(hashes: np.ndarray, sizes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per length: the tokens with so many words (or the start) before them, and the hashes of that context and the shorter one."""
+    inner = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    context = np.zeros(len(hashes), np.uint64)
+    for length in range(1, longest + 1):
+        older = np.r_[np.zeros(length, np.uint64), hashes[:-length]][:len(hashes)]
+        older[inner == length - 1] = START
+        shorter, context = context, mixed(context * np.uint64(FACTOR) + older)
+        yield np.flatnonzero(inner >= length - 1), context, shorter
+
+
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """Bits set for the ``key`` values of a table, 64 to a number. Others may share them."""
+    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    table = (keys.groupBy(F.shiftright(bit, 6).alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bits
 
-    ``keys`` are sorted numbers of (context, next word), where the next word ``own`` stands
-    for all that are not frequent; ``gains`` belong to them. ``falls`` are the same for next
-    words never seen after a context, by context.
-    """
 
-    own: int
-    pairs: int
-    contexts: np.ndarray
-    falls: np.ndarray
-    keys: np.ndarray
-    gains: np.ndarray
-
-    @staticmethod
-    def numbered(places: np.ndarray, sizes: np.ndarray, own: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token its context of one word, of two (-1 if not both are very frequent) and its own number."""
-        start, firsts = own + ENDINGS, np.cumsum(sizes) - sizes
-        before = np.r_[start, places[:-1]]
-        before[firsts] = start
-        second = np.r_[start, before[:-1]]
-        second[firsts] = start
-        two = np.where((before < pairs) & (second < pairs), start + 1 + second * pairs + before, -1)
-        return before, two, np.minimum(places, own)
-
-    def gain(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The gain of each token in its longest known context."""
-        if not len(self.contexts):
-            return np.zeros(len(places))
-        one, two, word = self.numbered(places, sizes, self.own, self.pairs)
-        at = np.minimum(np.searchsorted(self.contexts, two), len(self.contexts) - 1)
-        context = np.where(self.contexts[at] == two, two, one)
-        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-        known = self.contexts[at] == context
-        key = context * (self.own + 1) + word
-        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(known, np.where(self.keys[place] == key, self.gains[place], self.falls[at]), 0.0)
-
-
-def grow_contexts(keys: np.ndarray, times: np.ndarray, root: np.ndarray, own: int, pairs: int) -> ContextTree:
-    """Keep the contexts whose distributions diverge from those of the next shorter ones.
-
-    ``root`` has the chances of the frequent words, then of all others together.
+def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return bits[(keys & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (keys & np.uint64(63)) & np.uint64(1) == 1
+
+
+def followers(texts: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
+    """How often each word follows each context of ``length`` words whose own words are ``frequent`` in this order.
+
+    A context and the word after it have the key ``context ^ word``. Without the oldest word it
+    is ``below``, the key of the same word after the shorter context. ``frequent`` filters the
+    keys of one word less, which are the contexts of this length.
     """
-    order = np.argsort(keys)
-    keys, times = keys[order], times[order]
-    contexts, first = np.unique(keys // (own + 1), return_index=True)
-    dense: dict[int, np.ndarray] = {}
-    kept, falls, own_keys, gains = [], [], [], []
-    for context, start, stop in zip(contexts.tolist(), first, np.r_[first[1:], len(keys)]):
-        shorter = root
-        if context > own + ENDINGS:
-            shorter = dense.get((context - own - ENDINGS - 1) % pairs, root)
-        word, count = keys[start:stop] % (own + 1), times[start:stop]
-        total, kinds = count.sum(), len(count)
-        chances = shorter * kinds / (total + kinds)
-        chances[word] += count / (total + kinds)
-        divergence = float((chances * np.log(chances / shorter)).sum())
-        if divergence < LEAST_DIVERGENCE or divergence * total < LEAST_GAIN:
-            continue
-        if context < pairs:
-            dense[context] = chances
-        ratio = np.log10(chances / root)
-        words = word if shorter is root else np.arange(own + 1)
-        kept.append(context)
-        falls.append(np.log10(kinds / (total + kinds)))
-        own_keys.append(context * (own + 1) + words)
-        gains.append(ratio[words])
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-    return ContextTree(own, pairs, np.array(kept, np.int64), np.array(falls), join(own_keys, np.int64), join(gains, float))
-
-
-def train_contexts(texts: DataFrame, common: dict[bytes, int], chances: np.ndarray,
-                   all_tokens: int) -> tuple[list[bytes], ContextTree]:
-    """Grow the upper tree from the training texts, given the counts of common words, most frequent
-    first, and their chances in the empty context."""
-    own = [w for w, n in common.items() if n >= OWN_SHARE * all_tokens]
-    pairs = sum(common[w] >= PAIR_SHARE * all_tokens for w in own)
+    sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, waiting, size = Places(own), [], 0
+        vocabulary, waiting, size = Vocabulary([]), [], 0
 
         def counted() -> pd.DataFrame:
-            keys, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pd.DataFrame({"key": keys, "times": times})
+            key, context, below = map(np.concatenate, zip(*waiting))
+            _, first, times = np.unique(key, return_index=True, return_counts=True)
+            return pd.DataFrame({"key": key[first].view(np.int64), "context": context[first].view(np.int64),
+                                 "below": below[first].view(np.int64), "times": times})
 
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
-                _, found, sizes = places.of(batch["text"].iloc[at:at + TEXTS])
-                one, two, word = ContextTree.numbered(found, sizes, len(own), pairs)
-                waiting += [one * (len(own) + 1) + word, (two * (len(own) + 1) + word)[two >= 0]]
-                size += len(word)
+                _, _, hashes, sizes = vocabulary.of(batch["text"].iloc[at:at + TEXTS])
+                *_, (usable, context, shorter) = contexts_of(hashes, sizes, length)
+                before = hashes
+                if length > 1:
+                    *_, (_, one_less, _) = contexts_of(hashes, sizes, length - 1)
+                    before = one_less ^ hashes
+                known = may_have(sent.value, before[usable - 1])
+                if length == 1:
+                    known |= np.isin(usable, np.cumsum(sizes) - sizes)
+                usable = usable[known]
+                waiting.append((context[usable] ^ hashes[usable], context[usable], shorter[usable] ^ hashes[usable]))
+                size += len(usable)
                 if size > TOKENS:
                     yield counted()
                     waiting, size = [], 0
         if waiting:
             yield counted()
 
-    context = F.expr(f"key div {len(own) + 1}")
-    counts = (texts.mapInPandas(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-              .groupBy(context.alias("context"))
-              .agg(F.sum("times").alias("total"), F.collect_list(F.struct("key", "times")).alias("next"))
-              .where(F.col("total") >= OWN_SHARE * all_tokens).select(F.inline("next")).toPandas())
-    root = chances[:len(own)]
-    root = np.r_[root, max(1 - root.sum(), 1e-9)]
-    return own, grow_contexts(counts["key"].to_numpy(np.int64), counts["times"].to_numpy(np.int64), root, len(own), pairs)
+    return (texts.mapInPandas(count, "key long, context long, below long, times long")
+            .groupBy("key").agg(F.first("context").alias("context"), F.first("below").alias("below"),
+                                F.sum("times").alias("times")))
+
+
+def grow_contexts(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Grow the upper tree from the training texts: (``key``, ``gain``, ``times``) of contexts and of words after them.
+
+    ``words`` has the ``key``, ``times`` and ``chance`` in the empty context of every training
+    word. A context that is not kept predicts like the next shorter one.
+    """
+    folder, shorter, rows = fresh_folder(texts.sparkSession, "contexts"), words, []
+    here = Window.partitionBy("context")
+    rest = F.col("kinds") / (F.col("total") + F.col("kinds"))
+    own = (F.col("times") + F.col("kinds") * F.col("under")) / (F.col("total") + F.col("kinds"))
+    divergence = (F.sum(F.col("own") * F.log(F.col("own") / F.col("under"))).over(here)
+                  + rest * F.greatest(F.lit(0.0), 1 - F.sum("under").over(here)) * F.log(rest))
+    kept = (F.col("divergence") >= LEAST_DIVERGENCE) & (F.col("divergence") * F.col("total") >= LEAST_GAIN)
+    for length in range(1, WORDS + 1):
+        frequent = filter_of(shorter.where(F.col("times") >= LEAST_TIMES).select("key"))
+        if length > 1 and not frequent.any():
+            break
+        under = shorter.select(F.col("key").alias("below"), F.col("chance").alias("under"))
+        (followers(texts, length, frequent).join(under, "below")
+         .withColumns({"total": F.sum("times").over(here), "kinds": F.count("*").over(here)})
+         .where(F.col("total") >= LEAST_TIMES)
+         .withColumn("own", own).withColumn("divergence", divergence)
+         .select("key", "context", "times", F.when(kept, F.col("own")).otherwise(F.col("under")).alias("chance"),
+                 F.when(kept, F.log10(rest)).alias("fall"),
+                 F.when(kept, F.log10(F.col("own") / F.col("under")) - F.log10(rest)).alias("gain"))
+         .write.parquet(f"{folder}/{length}"))
+        shorter = texts.sparkSession.read.parquet(f"{folder}/{length}")
+        known = shorter.where("gain is not null")
+        rows += [known.select("key", "gain", "times", F.lit(False).alias("is_context")),
+                 known.groupBy(F.col("context").alias("key"))
+                 .agg(F.first("fall").alias("gain"), F.sum("times").alias("times")).withColumn("is_context", F.lit(True))]
+    return reduce(DataFrame.union, rows)
 
 
 def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -324,55 +343,75 @@ def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_
     times = np.array([*common.values()], float)
     spellings = np.array([speller.word(w) for w in words])
     chances = (times + kinds * 10**spellings) / (all_tokens + kinds or 1)
-    own, tree = train_contexts(learned, common, chances, all_tokens)
-    place = Places(own)
-    # By number of a word among the common ones and the endings behind them.
-    base = np.r_[np.log10((times + PRIOR) / whole), np.zeros(ENDINGS)]
-    root = np.r_[np.log10(chances), np.zeros(ENDINGS)]
-    contexts = np.r_[np.array([place[w] for w in words], np.int64), len(own) + np.arange(ENDINGS)]
-    sent = documents.sparkSession.sparkContext.broadcast((speller, tree, words, base, root, contexts))
+    lower = documents.sparkSession.sparkContext.broadcast(speller)
+    spell = F.pandas_udf(lambda words: pd.Series([lower.value.word(w) for w in words], dtype=float), "double")
+    chance = (F.col("times") + kinds * F.pow(F.lit(10.0), spell("word"))) / max(all_tokens + kinds, 1)
+    tree = grow_contexts(learned, counts.select(F.xxhash64("word").alias("key"), "times", chance.alias("chance")))
+    frequent = F.col("times") >= max(2.0, SENT_SHARE * all_tokens)
+    rows = tree.where(frequent).select("key", "gain").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    # By number of a word among the common ones.
+    base, root = np.log10((times + PRIOR) / whole), np.log10(chances)
+    sent = documents.sparkSession.sparkContext.broadcast(
+        (words, base, root, filter_of(tree.where("is_context").select("key")),
+         np.r_[keys[order], np.uint64(2**64 - 1)], np.r_[rows["gain"].to_numpy()[order], 0.0]))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        speller, tree, common, base, root, contexts = sent.value
-        numbers, spelled = Places(common), {}
+        common, base, root, contexts, sent_keys, gains = sent.value
+        speller = lower.value
+        vocabulary, spelled = Vocabulary(common), {}
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 part = batch.iloc[at:at + TEXTS]
-                words, number, sizes = numbers.of(part["text"])
+                words, number, hashes, sizes = vocabulary.of(part["text"])
                 text = np.repeat(np.arange(len(part)), sizes)
-                likely = root[number] + tree.gain(contexts[number], sizes)
-                sums = [sizes, np.bincount(text, number < len(common), len(part)).astype(int),
-                        np.bincount(text, base[number], len(part)), np.bincount(text, likely, len(part))]
-                rare = np.flatnonzero(number >= len(common))
+                is_common = number < len(common)
+                score = np.bincount(text[is_common], root[number[is_common]], len(part))
+                joined = []
+                for usable, context, _ in contexts_of(hashes, sizes, WORDS):
+                    usable = usable[may_have(contexts, context[usable])]
+                    for key in (context[usable], context[usable] ^ hashes[usable]):
+                        place = np.searchsorted(sent_keys, key)
+                        found = sent_keys[place] == key
+                        score += np.bincount(text[usable[found]], gains[place[found]], len(part))
+                        joined.append((text[usable[~found]], key[~found]))
+                rare = np.flatnonzero(~is_common)
                 others = Counter(zip(text[rare].tolist(), map(words.__getitem__, rare.tolist())))
                 if len(spelled) > REMEMBERED_WORDS:
                     spelled.clear()
                 for _, word in others:
                     if word not in spelled:
                         spelled[word] = speller.word(word)
-                # Sums go with keys that no word has, since words hold no space.
-                marks = [b"%d %d" % (at + i, size) for i, size in enumerate(sizes.tolist())]
-                names = [i for i, _ in others]
+                names, keys = map(np.concatenate, zip(*joined))
+                # The sums of a text go with keys of their own, dealt evenly; nothing they meet counts.
+                marks = mixed(np.arange(at, at + len(part)).astype(np.uint64) + hashes[np.cumsum(sizes) - sizes])
+                rows = [len(part), len(others), len(keys)]
+                fill = lambda *values: np.concatenate([np.broadcast_to(v, n) for v, n in zip(values, rows)])
                 yield pd.DataFrame({
-                    "id": part["id"].take([*range(len(part)), *names]).array,
-                    "word": [*marks, *(w for _, w in others)], "here": [0] * len(part) + list(others.values()),
-                    "spelled": [0.0] * len(part) + [spelled[w] for _, w in others],
-                    "fixed": [dict(zip(("tokens", "known", "base", "score"), f)) for f in zip(*(x.tolist() for x in sums))]
-                    + [None] * len(others)})
+                    "id": part["id"].take(fill(np.arange(len(part)), np.array([i for i, _ in others], np.int64), names)).array,
+                    "key": fill(marks, np.array([word_hash(w) for _, w in others], np.uint64), keys).view(np.int64),
+                    "kind": fill(*np.arange(3, dtype=np.int8)),
+                    "here": fill(sizes, np.array([*others.values()], np.int64), 1),
+                    "known": fill(np.bincount(text[is_common], minlength=len(part)), 0, 0),
+                    "base": fill(np.bincount(text[is_common], base[number[is_common]], len(part)), 0.0, 0.0),
+                    "score": fill(score, np.array([spelled[w] for _, w in others], float), 0.0)})
 
     id_type = documents.schema[id_column].dataType.simpleString()
     parts = texts.select("id", "text").mapInPandas(look_up, (
-        f"id {id_type}, word binary, here int, spelled double, "
-        "fixed struct<tokens: long, known: long, base: double, score: double>"))
-    seen, here = F.coalesce("times", F.lit(0)), F.col("here")
-    sums = (parts.join(counts, "word", "left")
-            .select("id", "fixed", F.when(seen > 0, here).otherwise(0).alias("known"),
-                    (here * F.log10((seen + PRIOR) / whole)).alias("base"),
-                    (here * F.log10((seen + max(kinds, 1) * F.pow(F.lit(10.0), "spelled")) / max(all_tokens + kinds, 1)))
-                    .alias("score"))
-            .groupBy("id").agg(F.sum("fixed.tokens").alias("n_tokens"),
-                               (F.sum("fixed.known") + F.sum("known")).alias("n_known"),
-                               (F.sum("fixed.base") + F.sum("base")).alias("base_score"),
-                               (F.sum("fixed.score") + F.sum("score")).alias("score")))
+        f"id {id_type}, key long, kind byte, here long, known long, base double, score double"))
+    joined = (tree.where(~frequent).select("key", "gain", F.lit(None).cast("long").alias("times"))
+              .union(counts.select(F.xxhash64("word"), F.lit(None).cast("double"), "times")))
+    kind, here, seen = F.col("kind"), F.col("here"), F.coalesce("times", F.lit(0))
+    by_kind = lambda text, word, context: F.when(kind == 0, text).when(kind == 1, word).otherwise(context)
+    sums = (parts.join(joined, "key", "left")
+            .select("id", by_kind(here, F.lit(0), F.lit(0)).alias("tokens"),
+                    by_kind(F.col("known"), F.when(seen > 0, here).otherwise(0), F.lit(0)).alias("known"),
+                    by_kind(F.col("base"), here * F.log10((seen + PRIOR) / whole), F.lit(0.0)).alias("base"),
+                    by_kind(F.col("score"), here * F.log10((seen + max(kinds, 1) * F.pow(F.lit(10.0), "score"))
+                                                           / max(all_tokens + kinds, 1)),
+                            F.coalesce("gain", F.lit(0.0))).alias("score"))
+            .groupBy("id").agg(F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+                               F.sum("base").alias("base_score"), F.sum("score").alias("score")))
     return sums.select(F.col("id").alias(id_column), "n_tokens", "n_known",
                        F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")

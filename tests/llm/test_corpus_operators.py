@@ -194,6 +194,14 @@ def test_likelihoods(documents, rows, empty):
     assert suffix_tree.score(empty, train).count() == 0
 
 
+def test_likelihoods_follow_long_contexts(spark):
+    # The word three places back decides the last one; the two between are always the same.
+    texts = ["left one two stone", "right one two river"] * 100 + ["left one two river", "right one two stone"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in suffix_tree.score(rows, F.col("doc_id") < 200).collect()}
+    assert found[0] > found[200] + 1 and found[1] > found[201] + 1
+
+
 def test_speller_is_a_distribution():
     words = [b"", b"a", b"ab", b"abb", b"b"]
     parts = list(suffix_tree.context_counts(words, np.array([5, 9, 4, 2, 7])))

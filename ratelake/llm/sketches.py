@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Characters of a shingle (a power of two) and hashes out of which one is kept.
-SHINGLE, SCALE = 16, 32
+#: Characters of a shingle (a power of two) and hashes out of which one is kept: few enough
+#: that texts of a line or two have hashes which the sketches of longer texts keep too.
+SHINGLE, SCALE = 16, 4
 #: Bytes of a kept hash.
 WIDTH = 6
 

@@ -179,6 +179,14 @@ def test_edit_fingerprints(documents, rows, empty):
     assert sketches.fingerprint_edits(empty).count() == 0
 
 
+def test_short_texts_are_found_in_longer_ones():
+    draw = random.Random(4)
+    for _ in range(200):
+        text = "".join(draw.choices("abcdefghij ", k=2000))
+        short, long = (sketches.sketch(sketches.code_points(t)) for t in (text[700:790], text))
+        assert sketches.likeness(short, long) == 1
+
+
 def test_likelihoods(documents, rows, empty):
     train = F.col("doc_id") % 5 != 0
     words = {r[0]: [*(r[1] or "").encode().lower().split(), b""] for r in rows}

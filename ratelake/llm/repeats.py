@@ -1,8 +1,8 @@
 """Removal of repeated passages through suffix order.
 
 A start position is repeated when the ``length`` bytes from it also start elsewhere. In
-suffix order such positions stand side by side; the previous and next smaller positions
-there tell whether a match lies earlier in the corpus.
+suffix order such positions stand side by side; the smallest position of such
+a group is the first match in the corpus.
 
 No task could order the suffixes of a whole corpus, so positions are dealt by content
 first. The smallest hash among the short strings inside a window depends only on the
@@ -109,7 +109,7 @@ def matched_starts(parts: list[bytes], starts: np.ndarray, order: np.ndarray, le
 
     ``order`` ranks the segments by where they first stand in the corpus. Windows are
     ordered by their bytes; among equal ones, which are neighbours then, a start has an
-    earlier match if the previous or next smaller position is among them.
+    earlier match if it is not the smallest position among them.
     """
     sizes = np.array([len(p) for p in parts])
     base = np.repeat(np.cumsum(sizes) - sizes, starts)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import (language, mixture, packing, personal_data, repeats, simhash, sketches, suffix_tree,
-                          toxicity, vector_search)
+from ratelake.llm import (language, mixture, packing, personal_data, prefix_trie, repeats, simhash, sketches,
+                          suffix_tree, toxicity, url_rules, vector_search)
 from ratelake.llm.tokenizer import rank_file
 from ratelake.session import shared_folder
 from ratelake.sources.tables import read_table
@@ -15,6 +15,8 @@ from ratelake.sources.tables import read_table
 FOLDS, HELD_OUT_FOLD = 4, 2
 TOXIC_LEVEL = 0.3
 UNSCORED_FOLDS = 10
+#: Hosts (with their subdomains) and beginnings of paths that are kept out of the corpus, and their exceptions.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 MIX_WEIGHTS, MIX_SHARE, MIX_PASSES = [5, 2, 1], 1.5, 2.0
 
 
@@ -99,3 +101,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules on its URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(read_table(spark, folder, "pages"), rules)
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared beginning of conversations, what its subtree saves, and a digest of the ids that end there."""
+    nodes, ends = prefix_trie.trie(turns, conversations)
+    return (nodes.join(prefix_trie.end_digests(ends), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))))

@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 
 #: Split pattern of the byte-level tokenizers whose rank files this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Word encodings a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Word encodings, of some 200 bytes each, that a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
+#: Characters of a word that is too long to be remembered.
+LONG_WORD = 100
 #: Slices into which the pieces of one length are dealt while they are numbered.
 SLICES = 256
 
@@ -31,26 +33,29 @@ class WordEncoder(dict):
     """Token ids (little-endian unsigned 32-bit) of the words of a text, remembered by word.
 
     A token never reaches over a space that a visible character follows, so words can be
-    encoded one by one. Texts in which a space is followed by white space or by nothing
-    are encoded whole.
+    encoded one by one. Texts in which a space is followed by white space or by nothing, or
+    that hold one of the ``added`` tokens after a space, are encoded whole.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
         super().__init__()
+        self.added = dict(added or {})
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens=self.added,
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise ValueError("white space after a space")
-        ids = self[word] = self.ids(" " + word)
+        if not word or word[0].isspace() or any(token in word for token in self.added):
+            raise ValueError("not to be encoded on its own")
+        ids = self.ids(" " + word)
+        if len(word) < LONG_WORD:
+            self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
@@ -62,7 +67,7 @@ class WordEncoder(dict):
             return self.ids(text)
 
 
-def pieces(documents: DataFrame, ranks: bytes, length: int, end_id: int,
+def pieces(documents: DataFrame, ranks: bytes, added: dict[str, int] | None, length: int, end_id: int,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and cut what is longer than ``length``.
 
@@ -70,7 +75,7 @@ def pieces(documents: DataFrame, ranks: bytes, length: int, end_id: int,
     CRC-32 of its ids. The first piece of a cut document takes the remainder.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(ranks), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(ranks, added), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for place, text in enumerate(batch["text"]):
@@ -141,16 +146,17 @@ def plan_bins(counts: dict[int, int], capacity: int) -> dict[int, np.ndarray]:
     return {n: np.array(rows, np.int64) for n, rows in places.items() if rows}
 
 
-def pack(documents: DataFrame, ranks: bytes, length: int = 1024, end_id: int = 2,
+def pack(documents: DataFrame, ranks: bytes, added: dict[str, int] | None = None, length: int = 1024, end_id: int = 2,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pack all documents into as few sequences of at most ``length`` tokens as the method finds.
 
-    ``ranks`` is the content of a tokenizer's rank file. One row per piece, with the
+    ``ranks`` is the content of a tokenizer's rank file and ``added`` the ids of its added
+    tokens, which texts may spell out. One row per piece, with the
     ``sequence_id`` it goes to and its ``offset`` there; offsets are gapless from 0.
     Null and empty texts are the end id alone; repeated rows are packed each; an empty
     table gives no rows. Other columns are ignored.
     """
-    cut = pieces(documents, ranks, length, end_id, id_column, text_column).checkpoint()
+    cut = pieces(documents, ranks, added, length, end_id, id_column, text_column).checkpoint()
     dealt = cut.withColumn("slice", F.pmod(F.xxhash64("id", "piece"), F.lit(SLICES)))
     sizes = dealt.groupBy("length", "slice").count()
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}

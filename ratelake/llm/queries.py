@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm import (language, mixture, packing, personal_data, prefix_trie, repeats, simhash, sketches,
                           suffix_tree, toxicity, url_rules, vector_search)
-from ratelake.llm.tokenizer import rank_file
+from ratelake.llm.tokenizer import added_tokens, rank_file
 from ratelake.session import shared_folder
 from ratelake.sources.tables import read_table
 
@@ -17,6 +17,7 @@ TOXIC_LEVEL = 0.3
 UNSCORED_FOLDS = 10
 #: Hosts (with their subdomains) and beginnings of paths that are kept out of the corpus, and their exceptions.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+TOKENIZER = "byte_bpe_50k"
 MIX_WEIGHTS, MIX_SHARE, MIX_PASSES = [5, 2, 1], 1.5, 2.0
 
 
@@ -53,7 +54,7 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenized and packed into sequences of 1,024 tokens."""
-    return packing.pack(documents_of(spark, folder), rank_file("byte_bpe_50k"), length=1024, end_id=2)
+    return packing.pack(documents_of(spark, folder), rank_file(TOKENIZER), added_tokens(TOKENIZER), length=1024, end_id=2)
 
 
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:

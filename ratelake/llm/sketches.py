@@ -20,9 +20,11 @@ from pyspark.sql import types as T
 
 #: Characters of a shingle (a power of two) and hashes out of which one is kept: few enough
 #: that texts of a line or two have hashes which the sketches of longer texts keep too.
-SHINGLE, SCALE = 16, 4
+SHINGLE, SCALE = 16, 8
 #: Bytes of a kept hash.
 WIDTH = 6
+#: Documents whose fingerprints a task holds before it hands them on.
+ROWS = 200
 
 
 def sketch(points: np.ndarray) -> np.ndarray:
@@ -111,6 +113,9 @@ def fingerprint_edits(documents: DataFrame, id_column: str = "doc_id", text_colu
                     found.append((before_name, len(before_text), digest, as_text(before_own), as_text(edited),
                                   likeness(before_own, edited), likeness(before_own, own)))
                 last = None if is_guest else (place, name, text, points, own)
+                if len(found) == ROWS:
+                    yield pd.DataFrame(found, columns=columns)
+                    found = []
             yield pd.DataFrame(found, columns=columns)
 
     schema = T.StructType([T.StructField(id_column, documents.schema[id_column].dataType),

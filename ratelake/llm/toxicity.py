@@ -24,7 +24,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 #: Tokens of a training window, and steps after which a plain run has forgotten its start.
 WINDOW, FORGET = 24, 64
-REMEMBERED_WORDS = 500_000
+#: Tokens whose odds a worker remembers before it starts afresh, and the length of those it does not remember.
+REMEMBERED_WORDS, LONG_WORD = 100_000, 100
 SPAN_LEVEL = 0.5
 
 
@@ -52,9 +53,9 @@ class ToxicModel:
         seen = self.seen
         if len(seen) > REMEMBERED_WORDS:
             seen.clear()
-        for token in set(tokens).difference(seen):
-            seen[token] = self.emission(token)
-        values = list(map(seen.__getitem__, tokens))
+        odds = {t: seen[t] if t in seen else self.emission(t) for t in set(tokens)}
+        seen.update((t, v) for t, v in odds.items() if len(t) < LONG_WORD)
+        values = list(map(odds.__getitem__, tokens))
         if not any(v is not None for v in set(values)):
             return []
         return [(i, v) for i, v in enumerate(values) if v is not None]
@@ -174,7 +175,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column, sample_rows:
     tested = counted.count()
     telling = (counted.where("feature <> ''").withColumn("gain", gain)
                .where((own > 0.8) & (F.col("gain") > 2 * np.log(tested + 1.0)))
-               .orderBy(F.desc("gain"), "feature").limit(20_000))
+               .orderBy(F.desc("gain"), "feature"))
     names = [r["feature"] for r in telling.select("feature").collect()]
     number = {name: i for i, name in enumerate(names)}
     width = 1 + len(BEGINNINGS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratelake.llm import (language, mixture, packing, personal_data, repeats, simhash, sketches, suffix_tree,
                           toxicity, vector_search)
-from ratelake.llm.tokenizer import rank_file
+from ratelake.llm.tokenizer import added_tokens, rank_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, score string, id string, word string"
 WORDS = {"en": "the of and to house river stone bright under water".split(),
@@ -123,6 +123,16 @@ def test_packing_round_trip(documents, rows, empty):
     assert packing.pack(empty, rank_file("byte_bpe_50k")).count() == 0
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "<|endoftext|> a b", "a <|endoftext|> b", "a b<|endoftext|>c d", "a\n <|endoftext|>",
+                                  "a b <|endoftext|>", "a  <|endoftext|>  <|endoftext|>", "a <|endoftext b"])
+def test_added_tokens(text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = packing.WordEncoder(rank_file("byte_bpe_50k"), added_tokens("byte_bpe_50k"))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("text", ["a  b", "a   b", "a \n b", " a", "a ", "x\n\n y z", "don't 12,3 é", "  a"])
 def test_word_by_word_encoding(text):
     encoder = packing.WordEncoder(rank_file("byte_bpe_50k"))

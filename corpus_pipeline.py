@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm import mixture, packing, personal_data, simhash, toxicity
-from ratelake.llm.queries import MIX_PASSES, MIX_SHARE, MIX_WEIGHTS, TOXIC_LEVEL
-from ratelake.llm.tokenizer import rank_file
+from ratelake.llm.queries import MIX_PASSES, MIX_SHARE, MIX_WEIGHTS, TOKENIZER, TOXIC_LEVEL
+from ratelake.llm.tokenizer import added_tokens, rank_file
 from ratelake.session import fresh_folder
 from ratelake.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(docs, rank_file("byte_bpe_50k"), length=1024, end_id=2)
+    return packing.pack(docs, rank_file(TOKENIZER), added_tokens(TOKENIZER), length=1024, end_id=2)
 
 
 STAGES = [

@@ -21,50 +21,25 @@ from pyspark.sql import types as T
 
 #: Split pattern of the byte-level tokenizers whose rank files this module reads.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Word encodings, of some 200 bytes each, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 100_000
-#: Characters of a word that is too long to be remembered.
-LONG_WORD = 100
 #: Slices into which the pieces of one length are dealt while they are numbered.
 SLICES = 256
 
 
-class WordEncoder(dict):
-    """Token ids (little-endian unsigned 32-bit) of the words of a text, remembered by word.
-
-    A token never reaches over a space that a visible character follows, so words can be
-    encoded one by one. Texts in which a space is followed by white space or by nothing, or
-    that hold one of the ``added`` tokens after a space, are encoded whole.
-    """
+class Encoder:
+    """Token ids (little-endian unsigned 32-bit) of texts, which may spell out ``added`` tokens."""
 
     def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         import tiktoken
 
-        super().__init__()
-        self.added = dict(added or {})
         pairs = (line.split() for line in ranks.splitlines() if line)
+        self.added = dict(added or {})
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens=self.added,
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or any(token in word for token in self.added):
-            raise ValueError("not to be encoded on its own")
-        ids = self.ids(" " + word)
-        if len(word) < LONG_WORD:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        first, *words = text.split(" ")
-        try:
-            return self.ids(first) + b"".join(map(self.__getitem__, words))
-        except ValueError:
-            return self.ids(text)
+        spelt = any(token in text for token in self.added)
+        ids = self.encoding.encode(text, allowed_special="all") if spelt else self.encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def pieces(documents: DataFrame, ranks: bytes, added: dict[str, int] | None, length: int, end_id: int,
@@ -75,7 +50,7 @@ def pieces(documents: DataFrame, ranks: bytes, added: dict[str, int] | None, len
     CRC-32 of its ids. The first piece of a cut document takes the remainder.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(ranks, added), np.array([end_id], "<u4").tobytes()
+        encoder, end = Encoder(ranks, added), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for place, text in enumerate(batch["text"]):

@@ -124,21 +124,15 @@ def test_packing_round_trip(documents, rows, empty):
 
 
 @pytest.mark.parametrize("text", ["<|endoftext|>", "<|endoftext|> a b", "a <|endoftext|> b", "a b<|endoftext|>c d", "a\n <|endoftext|>",
-                                  "a b <|endoftext|>", "a  <|endoftext|>  <|endoftext|>", "a <|endoftext b"])
+                                  "a b <|endoftext|>", "a  <|endoftext|>  <|endoftext|>", "a <|endoftext b", "a \n b", "don't 12,3 é "])
 def test_added_tokens(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = packing.WordEncoder(rank_file("byte_bpe_50k"), added_tokens("byte_bpe_50k"))
+    encoder = packing.Encoder(rank_file("byte_bpe_50k"), added_tokens("byte_bpe_50k"))
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("text", ["a  b", "a   b", "a \n b", " a", "a ", "x\n\n y z", "don't 12,3 é", "  a"])
-def test_word_by_word_encoding(text):
-    encoder = packing.WordEncoder(rank_file("byte_bpe_50k"))
-    assert encoder.encode(text) == encoder.ids(text)
-
-
 def test_mix_meets_targets(documents, rows, empty):
     mixed = mixture.mix(documents, [5, 2, 1], 1.5).select("doc_id", "source", "size", "source_size", "target", "taken")
     found = mixed.collect()

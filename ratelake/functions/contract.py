@@ -53,10 +53,22 @@ def _name_list(names: list[str], flagged) -> Column:
     return F.concat_ws(", ", *[F.when(flagged(n), F.lit(f"'{n}'")) for n in names])
 
 
-def rejection_reason(v: Column) -> Column:
+def version_text(v: Column, text: Column) -> Column:
+    """The schema version as the payload writes it: ``99.0`` stays so, strings are unquoted.
+
+    A variant keeps a number's value only, so its text is searched for; what is found must
+    have that value, since an extra field may hold a version of its own.
+    """
+    written = F.regexp_extract(text, r'"schema_version"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    value = F.coalesce(field(v, "schema_version", "string"), F.to_json(field(v, "schema_version")))
+    same = _is_number(v, "schema_version") & (written.try_cast("double") == field(v, "schema_version", "double"))
+    return F.when(same, written).otherwise(value)
+
+
+def rejection_reason(v: Column, text: Column) -> Column:
     """The first contract check a parsed payload fails, or null when it is valid.
 
-    ``v`` is the result of :func:`parse_payload`; null means the text was not strict JSON.
+    ``v`` is the result of :func:`parse_payload` for ``text``; null means it was not strict JSON.
     Lists of field names are built with ``concat_ws`` over conditional literals (which
     skips nulls) rather than array lambdas, so the whole check stays in generated code.
     """
@@ -71,8 +83,6 @@ def rejection_reason(v: Column) -> Column:
     any_not_text = reduce(lambda a, b: a | b, [not_text(n) for n in C.EVENT_STRING_FIELDS])
     version_ok = _is_number(v, "schema_version") & (
         field(v, "schema_version", "double") == float(C.EVENT_SCHEMA_VERSION))
-    version_text = F.coalesce(field(v, "schema_version", "string"),
-                              F.to_json(field(v, "schema_version")))
     root_type = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (root_type == "VOID"), F.lit(C.REASON_INVALID_JSON))
@@ -80,7 +90,7 @@ def rejection_reason(v: Column) -> Column:
         .when(any_missing, F.concat(F.lit(C.REASON_MISSING_FIELDS + "["),
                                     _name_list(required, absent), F.lit("]")))
         .when(~F.coalesce(version_ok, F.lit(False)),
-              F.concat(F.lit(C.REASON_UNKNOWN_VERSION), version_text))
+              F.concat(F.lit(C.REASON_UNKNOWN_VERSION), version_text(v, text)))
         .when(~_is_number(v, "proficiencia"), F.lit(C.REASON_SCORE_NOT_NUMBER))
         .when(~_is_number(v, "peso_aluno"), F.lit(C.REASON_WEIGHT_NOT_NUMBER))
         .when(F.coalesce(any_not_text, F.lit(True)),

@@ -25,9 +25,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     not rewritten into dozens of copies of the parse and checks below it: each row is
     parsed and judged exactly once whatever consumers do with the result.
     """
-    parsed = messages.select(
-        *messages.columns, parse_payload(payload_text(F.col("payload"))).alias("__v"))
-    verdict = F.struct(rejection_reason(F.col("__v")).alias("motivo"),
+    text = payload_text(F.col("payload"))
+    parsed = messages.select(*messages.columns, parse_payload(text).alias("__v"))
+    verdict = F.struct(rejection_reason(F.col("__v"), text).alias("motivo"),
                        *event_columns(F.col("__v")))
     judged = parsed.select(*messages.columns, F.explode(F.array(verdict)).alias("__c"))
     return judged.select(*messages.columns, "__c.motivo", *[f"__c.{c}" for c in C.EVENT_FIELDS])
@@ -38,9 +38,9 @@ def contract_verdicts(messages: DataFrame) -> DataFrame:
     return classify_messages(messages).select("id_mensagem", "publicado_em", "motivo")
 
 
-def dead_letters(classified: DataFrame) -> DataFrame:
+def dead_letters(classified: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Original bytes and reason of every delivery that fails the contract."""
-    return classified.filter(F.col("motivo").isNotNull()).select("payload", "motivo")
+    return classified.filter(F.col("motivo").isNotNull()).select("payload", "motivo", *[c for c in ARRIVAL_ORDER if with_arrival])
 
 
 def first_valid(classified: DataFrame, with_arrival: bool = False) -> DataFrame:

@@ -18,6 +18,10 @@ failure (Spark re-runs it with the same id and input) leaves no duplicates: it r
 processing day of its earlier attempt, and that attempt is ignored when looking up known
 ids. Progress is committed by Spark
 only after ``foreachBatch`` returns, i.e. after the write.
+
+Jobs that rewrite the log (:mod:`ratelake.streaming.upkeep`) write their partitions under a label
+of their own and then one marker, which names the partitions these stand for. Readers see
+the new partitions and no longer the old ones from the moment the marker is complete.
 """
 
 from __future__ import annotations
@@ -44,11 +48,17 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 # Files per micro-batch by default: bounds what one micro-batch caches.
 DEFAULT_FILES_PER_BATCH = 1000
-# Largest number of deliveries whose ids are broadcast to the scan of the event log.
-BROADCAST_ID_LIMIT = 2_000_000
+# Largest size in bytes of the ids that are broadcast to the scan of the event log.
+BROADCAST_ID_BYTES = 64 << 20
 ROUTE_ACCEPTED = "aceito"
 ROUTE_DLQ = "dlq"
 BATCH_COLUMN = "lote"
+# Beginning of the labels of partitions that stand for others.
+REWRITTEN = "troca-"
+LOG_SCHEMA = ("id_evento string, schema_version bigint, event_time string, id_municipio string, rede string, "
+              "id_aluno string, proficiencia double, peso_aluno double, _processing_timestamp timestamp, _source string, "
+              "payload binary, motivo string, publicado_em timestamp, id_mensagem bigint, "
+              f"{C.EVENT_LOG_PARTITION} date, {BATCH_COLUMN} string")
 
 
 @dataclass
@@ -79,23 +89,48 @@ class EventLog:
     def exists(self) -> bool:
         return exists(self.spark, self.root)
 
-    def _routes(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.root).parquet(self.root)
-
-    def accepted(self, writer: str = "stream_to_bronze") -> DataFrame:
-        """Every accepted event of every committed micro-batch, with its processing date."""
+    def stored(self, route: str) -> DataFrame:
+        """Every row of a route on storage, with its processing date and micro-batch."""
+        base = f"{self.root}/rota={route}"
+        if not exists(self.spark, base):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).option("basePath", base).parquet(base)
+
+    def rows(self, route: str) -> DataFrame:
+        """Every current row of a route: without what was rewritten, and what a rewrite never finished."""
+        markers = f"{self.root}/_trocas"
+        done = [d for d in list_dirs(self.spark, markers) if exists(self.spark, f"{markers}/{d}/_SUCCESS")]
+        label = F.col(BATCH_COLUMN)
+        rows = self.stored(route).filter(~label.startswith(REWRITTEN) | label.isin(done))
+        if not done:
+            return rows
+        gone = (self.spark.read.schema(f"rota string, {C.EVENT_LOG_PARTITION} date, {BATCH_COLUMN} string")
+                .parquet(*[f"{markers}/{d}" for d in done]).filter(F.col("rota") == route))
+        names = gone.select(F.concat_ws("/", C.EVENT_LOG_PARTITION, BATCH_COLUMN)).collect()
+        return rows.filter(~F.concat_ws("/", C.EVENT_LOG_PARTITION, BATCH_COLUMN).isin([r[0] for r in names]))
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        """Write rows with their ``rota`` and processing date as partitions of ``label``, replacing those of the same name."""
+        (rows.withColumn(BATCH_COLUMN, F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).parquet(self.root))
+
+    def finish(self, label: str, replaced: DataFrame) -> None:
+        """Complete a rewrite: from here on readers see ``label`` and no longer the partitions ``replaced`` names."""
+        (replaced.select("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).distinct().coalesce(1)
+         .write.parquet(f"{self.root}/_trocas/{label}"))
+
+    def accepted(self, writer: str = "stream_to_bronze", until: str | None = None) -> DataFrame:
+        """Every accepted event of every committed micro-batch, with its processing date (``until`` a day, if given)."""
         if not exists(self.spark, f"{self.root}/rota={ROUTE_ACCEPTED}"):
             raise FileNotFoundError(f"the event log holds no file; run {writer} first")
-        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/rota={ROUTE_ACCEPTED}")
-        return df.select(*C.EVENT_FIELDS, "_processing_timestamp", "_source",
-                         F.col(C.EVENT_LOG_PARTITION).cast("date").alias(C.EVENT_LOG_PARTITION))
+        df = self.rows(ROUTE_ACCEPTED)
+        if until:
+            df = df.filter(F.col(C.EVENT_LOG_PARTITION) <= F.lit(until).cast("date"))
+        return df.select(*C.EVENT_FIELDS, "_processing_timestamp", "_source", C.EVENT_LOG_PARTITION)
 
     def dead_letters(self) -> DataFrame:
         """Original bytes and reason of every dead letter (reading consumes nothing)."""
-        if not exists(self.spark, f"{self.root}/rota={ROUTE_DLQ}"):
-            return self.spark.createDataFrame([], "payload binary, motivo string")
-        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/rota={ROUTE_DLQ}")
-        return df.select("payload", "motivo")
+        return self.rows(ROUTE_DLQ).select("payload", "motivo")
 
     def day_of_batch(self, batch: str) -> str | None:
         """Processing day of an earlier attempt of a micro-batch, if it left partitions."""
@@ -111,24 +146,22 @@ class EventLog:
         """Ids accepted by earlier micro-batches (not by an earlier attempt of this one)."""
         if not exists(self.spark, f"{self.root}/rota={ROUTE_ACCEPTED}"):
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/rota={ROUTE_ACCEPTED}")
-        return df.filter(F.col(BATCH_COLUMN) != exclude_batch).select("id_evento")
+        return self.rows(ROUTE_ACCEPTED).filter(F.col(BATCH_COLUMN) != exclude_batch).select("id_evento")
 
 
-def accept_batch(classified: DataFrame, log: EventLog, batch: str,
-                 deliveries: int | None = None) -> DataFrame:
+def accept_batch(classified: DataFrame, log: EventLog, batch: str, id_bytes: int | None = None) -> DataFrame:
     """The events of one micro-batch that are accepted: first valid copy, id not yet logged.
 
-    ``deliveries`` (the batch's row count) bounds the number of ids; under
-    :data:`BROADCAST_ID_LIMIT` they are broadcast, so the log's id column is filtered on
-    every task without shuffling the log. Larger batches fall back to a shuffled join.
+    ``id_bytes`` is the size of the batch's ids; up to :data:`BROADCAST_ID_BYTES` they are
+    broadcast, so the log's id column is filtered on every task without shuffling the
+    log. Larger batches fall back to a shuffled join.
     """
     firsts = ev.first_valid(classified)
     known = log.known_ids(batch)
     if known is None:
         return firsts
     ids = firsts.select("id_evento")
-    if deliveries is not None and deliveries <= BROADCAST_ID_LIMIT:
+    if id_bytes is not None and id_bytes <= BROADCAST_ID_BYTES:
         ids = F.broadcast(ids)
     seen = known.join(ids, "id_evento", "left_semi").distinct()
     return firsts.join(seen, "id_evento", "left_anti")
@@ -141,17 +174,19 @@ class Consumer:
     chave_ordenacao, payload); ``pattern`` selects file names within it. The stream's
     checkpoint and the event log survive restarts: a later run resumes where the last
     committed micro-batch ended, and ids accepted before stay accepted, with no expiry.
+    Events are logged under ``day``, today if not given.
     """
 
     def __init__(self, spark: SparkSession, source: str, log_root: str, checkpoint: str,
                  pattern: str | None = None, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
-                 on_batch=None):
+                 on_batch=None, day: str | None = None):
         self.spark = spark
         self.source, self.pattern = source, pattern
         self.log = EventLog(spark, log_root)
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
         self.on_batch = on_batch
+        self.day = day
         self.counters = Counters()
 
     def stream(self) -> DataFrame:
@@ -172,23 +207,21 @@ class Consumer:
         classified = ev.classify_messages(batch).persist()
         try:
             tally = classified.agg(F.count(F.lit(1)).alias("lidos"),
-                                   F.count_if(F.col("motivo").isNotNull()).alias("malformados")).first()
+                                   F.count_if(F.col("motivo").isNotNull()).alias("malformados"),
+                                   F.sum(F.octet_length("id_evento")).alias("bytes")).first()
             read, malformed = int(tally["lidos"]), int(tally["malformados"])
             if read == 0:
                 return
-            accepted = accept_batch(classified, self.log, label, read).persist()
+            accepted = accept_batch(classified, self.log, label, tally["bytes"] or 0).persist()
             n_accepted = accepted.count()
             stamped = accepted.withColumns({
                 "_processing_timestamp": clock.timestamp(), "_source": F.lit(C.EVENT_SOURCE)})
             out = stamped.withColumn("rota", F.lit(ROUTE_ACCEPTED)).unionByName(
-                ev.dead_letters(classified).withColumn("rota", F.lit(ROUTE_DLQ)),
+                ev.dead_letters(classified, with_arrival=True).withColumn("rota", F.lit(ROUTE_DLQ)),
                 allowMissingColumns=True)
-            day = self.log.day_of_batch(label) or clock.day
-            out = out.withColumns({C.EVENT_LOG_PARTITION: F.lit(day),
-                                   BATCH_COLUMN: F.lit(label)})
+            day = self.log.day_of_batch(label) or self.day or clock.day
             if n_accepted + malformed > 0:
-                (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).parquet(self.log.root))
+                self.log.write(out.withColumn(C.EVENT_LOG_PARTITION, F.lit(day)), label)
             if self.on_batch is not None:
                 self.on_batch(accepted, label)
             accepted.unpersist()

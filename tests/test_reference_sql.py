@@ -5,12 +5,12 @@ import os
 import duckdb
 import pytest
 
-from ratelake.plans import gold_queries, report_queries, silver_queries, sql
+from ratelake.plans import gold_queries, report_queries, silver_queries, sql, territory_queries
 from tests.helpers import assert_same_rows
 
 TABLES = ["alunos", "municipio", "uf", "meta_alfabetizacao_municipio", "meta_alfabetizacao_uf",
           "meta_alfabetizacao_brasil", "dicionario", "diretorio_municipio"]
-MODULES = [silver_queries, gold_queries, report_queries]
+MODULES = [silver_queries, gold_queries, report_queries, territory_queries]
 
 
 def query_function(name):

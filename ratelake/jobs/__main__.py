@@ -1,6 +1,6 @@
 """Run one lake job: ``spark-submit lake_job.py <job> --lake URI [--sources URI] [--day D]``.
 
-Jobs: ``batch_to_bronze`` (needs --sources), ``stream_to_bronze`` (needs --sources, a folder
+Jobs: ``batch_to_bronze`` (needs --sources or --catalog), ``stream_to_bronze`` (needs --sources, a folder
 of message files), ``bronze_to_silver`` and ``silver_to_gold``. The per-table report is
 printed; the exit code is 1 when any table diverged.
 """
@@ -11,9 +11,9 @@ import argparse
 import sys
 
 from ratelake import config as C
-from ratelake.jobs.bronze import batch_to_bronze, load_sources
-from ratelake.jobs.gold import GOLD_TABLE, silver_to_gold
-from ratelake.jobs.silver import bronze_to_silver
+from ratelake.jobs.bronze import batch_to_bronze, catalog_sources, load_sources
+from ratelake.jobs.gold import series_origins, silver_to_gold
+from ratelake.jobs.silver import bronze_to_silver, quarantine_reasons
 from ratelake.session import RunClock, build_session
 from ratelake.sources.lake import Lake
 from ratelake.streaming.ingest import Consumer, EventLog, counters_frame
@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
                                         "silver_to_gold"])
     parser.add_argument("--lake", required=True, help="root URI of the lake")
     parser.add_argument("--sources", help="folder of source tables, or of message files")
+    parser.add_argument("--catalog", help="schema of source tables in a Spark catalog, instead of --sources")
     parser.add_argument("--pattern", default=None, help="file-name pattern of message files")
     parser.add_argument("--day", default=None, help="snapshot date, YYYY-MM-DD (default: today, UTC)")
     args = parser.parse_args(argv)
@@ -34,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     clock = RunClock()
     log_root = lake.table_path("bronze", C.EVENT_LOG_TABLE)
     if args.job == "batch_to_bronze":
-        result = batch_to_bronze(spark, lake, load_sources(spark, args.sources), args.day, clock)
+        sources = catalog_sources(spark, args.catalog) if args.catalog else load_sources(spark, args.sources)
+        result = batch_to_bronze(spark, lake, sources, args.day, clock)
         result.report.show(truncate=False)
         return 0 if result.ok else 1
     if args.job == "stream_to_bronze":
@@ -48,9 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         report = silver_to_gold(spark, lake, args.day, clock)
     rows = report.collect()
     report.show(truncate=False)
-    layer, table, by = (("quarentena", "alunos", ["motivo_quarentena"]) if args.job == "bronze_to_silver"
-                        else ("gold", GOLD_TABLE, ["ano", "origem"]))
-    lake.latest_snapshot(layer, table).groupBy(*by).count().orderBy(*by).show(truncate=False)
+    (quarantine_reasons if args.job == "bronze_to_silver" else series_origins)(lake).show(truncate=False)
     return 0 if all(r["status"] == "OK" for r in rows) else 1
 
 

@@ -16,21 +16,19 @@ REQUIRED = [("silver", "alunos"), ("silver", "municipio"), ("silver", "estimativ
 
 
 def silver_to_gold(spark: SparkSession, lake: Lake, day: str | None = None,
-                   clock: RunClock | None = None, publish_as: str | None = GOLD_TABLE) -> DataFrame:
+                   clock: RunClock | None = None, publish_as: str | None = GOLD_TABLE,
+                   as_of: str | None = None) -> DataFrame:
     """Build the series from the newest silver snapshots, write it and publish it.
 
     Aborts (writing nothing) when a silver input is missing, a join would change row
     counts, or the series does not hold exactly official + kept estimate rows. The SQL
     table is repointed only after the written partition reads back with the same count; a
     same-day rerun writes a new version, so the published one is untouched until then.
+    With ``as_of``, that day's silver is read and the series written under it.
     """
     clock = clock or RunClock()
-    day = day or clock.day
-    for layer, table in REQUIRED:
-        lake.latest_day(layer, table, writer="bronze_to_silver")
-    students = lake.latest_snapshot("silver", "alunos")
-    results = lake.latest_snapshot("silver", "municipio")
-    estimates = lake.latest_snapshot("silver", "estimativa_2025")
+    day = as_of or day or clock.day
+    students, results, estimates = (lake.snapshot(layer, table, as_of, writer="bronze_to_silver") for layer, table in REQUIRED)
     metrics = municipal_metrics(students)
     series = indicator_series(results, metrics, estimates, clock)
     official = results.filter(F.col("rede") == C.PUBLIC_NETWORK_CODE).select("ano", "id_municipio")
@@ -44,3 +42,8 @@ def silver_to_gold(spark: SparkSession, lake: Lake, day: str | None = None,
         lake.publish(publish_as, written.path)
     return spark.createDataFrame([("silver_to_gold", GOLD_TABLE, written.rows, written.rows, "OK")],
                                  "job string, tabela string, linhas bigint, relidas bigint, status string")
+
+
+def series_origins(lake: Lake) -> DataFrame:
+    """Rows of the newest series per year and origin: part of the gold job's report."""
+    return lake.latest_snapshot("gold", GOLD_TABLE).groupBy("ano", "origem").agg(F.count(F.lit(1)).alias("linhas"))

@@ -7,6 +7,7 @@ snapshot partition of the run date and read back to compare counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratelake import config as C
 from ratelake.operators import checks
@@ -21,20 +22,20 @@ SILVER_TABLES = ["alunos", "quarentena_alunos", "municipio", "metas_municipio",
 LINEAGE = ["_ingestion_timestamp", "_source"]
 
 
-def bronze_inputs(lake: Lake) -> dict[str, DataFrame]:
-    """Newest bronze snapshot of each batch table, without lineage columns."""
+def bronze_inputs(lake: Lake, day: str | None = None) -> dict[str, DataFrame]:
+    """Bronze snapshot of each batch table, of ``day`` or the newest, without lineage columns."""
     out = {}
     for t in C.BATCH_TABLES:
-        df = lake.latest_snapshot("bronze", t, writer="batch_to_bronze")
+        df = lake.snapshot("bronze", t, day, writer="batch_to_bronze")
         out[t] = df.drop(*[c for c in LINEAGE if c in df.columns])
     return out
 
 
 def build_silver(spark: SparkSession, lake: Lake, event_log: EventLog,
-                 clock: RunClock) -> tuple[dict[str, DataFrame], Indicator]:
+                 clock: RunClock, as_of: str | None = None) -> tuple[dict[str, DataFrame], Indicator]:
     """Silver plans from bronze, after every input check has passed."""
-    tables = bronze_inputs(lake)
-    events = event_log.accepted(writer="stream_to_bronze")
+    tables = bronze_inputs(lake, as_of)
+    events = event_log.accepted(writer="stream_to_bronze", until=as_of)
     ind = Indicator(spark, "", clock, guard=True, tables=tables,
                     accepted=events.select(*C.EVENT_FIELDS))
     checks.run_checks([checks.Check("event ids repeated in the event log",
@@ -74,8 +75,17 @@ def write_layer(spark: SparkSession, lake: Lake, plans: dict[str, DataFrame], la
 
 
 def bronze_to_silver(spark: SparkSession, lake: Lake, event_log: EventLog,
-                     day: str | None = None, clock: RunClock | None = None) -> DataFrame:
-    """Run the silver job; returns the per-table report (job, tabela, linhas, relidas, status)."""
+                     day: str | None = None, clock: RunClock | None = None, as_of: str | None = None) -> DataFrame:
+    """Run the silver job; returns the per-table report (job, tabela, linhas, relidas, status).
+
+    With ``as_of``, inputs are that day's bronze snapshots and the events logged up to it,
+    and silver is written under that day; else they are the newest.
+    """
     clock = clock or RunClock()
-    plans, _ = build_silver(spark, lake, event_log, clock)
-    return write_layer(spark, lake, plans, "silver", day or clock.day, "bronze_to_silver")
+    plans, _ = build_silver(spark, lake, event_log, clock, as_of)
+    return write_layer(spark, lake, plans, "silver", as_of or day or clock.day, "bronze_to_silver")
+
+
+def quarantine_reasons(lake: Lake, day: str | None = None) -> DataFrame:
+    """Quarantined students per reason, as the silver job left them: part of its report."""
+    return lake.snapshot("quarentena", "alunos", day, writer="bronze_to_silver").groupBy("motivo_quarentena").agg(F.count(F.lit(1)).alias("linhas"))

@@ -64,10 +64,6 @@ def run_checks(checks: list[Check], sample: int = 20) -> None:
             raise CheckFailed(f"{c.name}: {shown}")
 
 
-def fail_if_any(findings: DataFrame, message: str) -> None:
-    run_checks([Check(message, findings)])
-
-
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values that occur on more than one row, with the number of copies."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copias"))
@@ -102,12 +98,6 @@ def all_match(left: DataFrame, right: DataFrame, keys: list[str], name: str = "j
                  left.select(*keys).join(right.select(*keys), keys, "left_anti").distinct())
 
 
-def guard_many_to_one(left: DataFrame, right: DataFrame, left_keys: list[str],
-                      right_keys: list[str] | None = None, name: str = "join") -> None:
-    """Abort when the left join of ``left`` to ``right`` would multiply left rows."""
-    run_checks([many_to_one(left, right, left_keys, right_keys, name)])
-
-
 def counts_frame(frames: dict[str, DataFrame]) -> DataFrame:
     """One row with the row count of each DataFrame, as a column named after it.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.flags import count_where
 from ratelake.functions.rates import rate_from_sums, share, weighted_sums
-from ratelake.operators.checks import Check, many_to_one
 
 SUM_COLUMNS = ("alunos_total", "alunos_presentes", "soma_peso_sucesso", "soma_peso")
 
@@ -58,14 +57,6 @@ def participation_metrics(students: DataFrame, keys: list[str], weight: str = "p
     return metrics_from_sums(rate_sums(students, keys, weight, success, present), keys)
 
 
-def weighted_rate(events: DataFrame, keys: list[str], weight: str, success: Column,
-                  count_name: str = "eventos", rate_name: str = "taxa") -> DataFrame:
-    """Per group: event count and ``100 * sum(w * s) / sum(w)``."""
-    sums = rate_sums(events, keys, weight, success)
-    return sums.select(*keys, F.col("alunos_total").alias(count_name),
-                       rate_from_sums("soma_peso_sucesso", "soma_peso").alias(rate_name))
-
-
 def overall_weighted_rate(events: DataFrame, weight: str, success: Column,
                           subset: Column | None = None, suffix: str = "") -> list[Column]:
     """Aggregates for one ungrouped rate (optionally over a subset): a ratio of sums."""
@@ -81,16 +72,11 @@ def attach_metrics(official: DataFrame, metrics: DataFrame, keys: list[str],
     """Left join metrics to official rows; the published rate is never replaced.
 
     Metrics grouped by exactly ``keys`` are unique by construction, so the join cannot
-    multiply rows; metrics from elsewhere are checked with :func:`metrics_check`.
+    multiply rows.
     """
     return official.join(metrics.select(*keys, *columns), keys, "left")
 
 
-def metrics_check(official: DataFrame, metrics: DataFrame, keys: list[str]) -> Check:
-    """Rule: at most one metrics row per key used by an official row."""
-    return many_to_one(official, metrics, keys, name="official x metrics")
-
-
 def supersede(estimates: DataFrame, official: DataFrame, keys: list[str]) -> DataFrame:
     """Estimates of a period and entity for which no official row exists yet."""
     return estimates.join(official.select(*keys).distinct(), keys, "left_anti")

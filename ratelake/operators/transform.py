@@ -12,17 +12,6 @@ from ratelake.functions.flags import code_is, is_missing, nan_to_null
 from ratelake.operators.checks import Check, CheckFailed
 
 
-def project_columns(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None,
-                    constants: dict[str, object] | None = None) -> DataFrame:
-    """Select ``columns`` in order, rename some and append literal columns."""
-    out = df.select(*columns)
-    if renames:
-        out = out.withColumnsRenamed(renames)
-    if constants:
-        out = out.withColumns({k: F.lit(v) for k, v in constants.items()})
-    return out
-
-
 def lineage_stamp(df: DataFrame, stamp: Column, column: str = "_processing_timestamp",
                   source: str | None = None) -> DataFrame:
     """Add one timestamp per write (and the source name for bronze) to every row."""
@@ -114,11 +103,6 @@ def unpivot_targets(df: DataFrame, keys: list[str], pattern: str = C.TARGET_COLU
         year_of.alias("ano_meta"), F.col("meta_taxa").cast("double").alias("meta_taxa"))
 
 
-def enrich(df: DataFrame, dimension: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Left join descriptive columns of a dimension on ``key`` (text matched exactly)."""
-    return df.join(dimension.select(key, *columns), key, "left")
-
-
 def complete_cases(alunos: DataFrame, year: int) -> DataFrame:
     """One year's rows that carry both a score and a weight (neither null nor NaN)."""
     return alunos.filter((F.col("ano") == year) & ~is_missing("proficiencia")

@@ -96,7 +96,7 @@ def silver_results(municipio: DataFrame, directory: DataFrame, result_networks:
                    wide_targets: DataFrame, clock: RunClock) -> DataFrame:
     """Official results with network label, directory names and the current-vintage target.
 
-    The target is kept only on the public-network rows. Run :func:`results_checks` first:
+    The target is kept only on the public-network rows. Check first (:meth:`Indicator.input_checks`):
     a result without a directory row, or a repeated directory or current-target key in
     use, must abort the job.
     """
@@ -111,18 +111,6 @@ def silver_results(municipio: DataFrame, directory: DataFrame, result_networks:
         .withColumn("_processing_timestamp", clock.timestamp())
 
 
-def results_checks(municipio: DataFrame, directory: DataFrame,
-                   wide_targets: DataFrame) -> list[checks.Check]:
-    """Rules of the results enrichment: strict directory match, many-to-one lookups."""
-    dim = directory.select("id_municipio")
-    current = current_targets_long(wide_targets, ["id_municipio"])
-    return [
-        checks.many_to_one(municipio, dim, ["id_municipio"], name="results x directory"),
-        checks.all_match(municipio, dim, ["id_municipio"], name="results x directory"),
-        targets.target_check(municipio, current, ["id_municipio"], name="results x current targets"),
-    ]
-
-
 def event_success() -> "F.Column":
     return at_least("proficiencia", C.LITERACY_CUTOFF)
 

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ratelake import config as C
 from ratelake.jobs.bronze import JobResult, batch_to_bronze as run_batch_to_bronze, load_sources
 from ratelake.jobs.gold import GOLD_TABLE, silver_to_gold as run_silver_to_gold
+from ratelake.jobs.requarantine import reprocess_quarantine
 from ratelake.jobs.silver import bronze_to_silver as run_bronze_to_silver
+from ratelake.plans.indicator import quarantine_rules
 from ratelake.session import RunClock, fresh_folder
 from ratelake.sources import inventory
-from ratelake.operators.checks import CheckFailed, count_all
+from ratelake.operators.checks import CheckFailed
 from ratelake.sources.lake import Lake, data_files
-from ratelake.sources.tables import read_table
 from ratelake.streaming.ingest import Consumer
 
 INVENTORY_TABLES = list(C.ALL_SOURCE_TABLES)
-EXPECTED_TABLES = ["alunos", "municipio", "meta_alfabetizacao_municipio", "meta_alfabetizacao_uf",
-                   "meta_alfabetizacao_brasil", C.MESSAGES_TABLE, "diretorio_municipio", "dicionario"]
+# Silver tables that the gold layer builds on.
+EXPECTED_TABLES = ["alunos", "municipio", "estimativa_2025", "metas_brasil", "metas_uf", "metas_municipio"]
 
 
 @dataclass
@@ -50,11 +51,11 @@ def drain_messages(spark: SparkSession, folder: str, lake: Lake) -> Consumer:
 
 
 def run_pipeline(spark: SparkSession, folder: str, until: str = "gold",
-                 clock: RunClock | None = None) -> PipelineRun:
-    """Source -> bronze (batch and stream) -> silver -> gold, in a fresh lake."""
+                 clock: RunClock | None = None, sources: dict | None = None) -> PipelineRun:
+    """Source -> bronze (batch and stream) -> silver -> gold, in a fresh lake; ``sources`` replace tables of the folder."""
     clock = clock or RunClock()
     lake = new_lake(spark)
-    run = PipelineRun(lake, run_batch_to_bronze(spark, lake, load_sources(spark, folder), clock=clock))
+    run = PipelineRun(lake, run_batch_to_bronze(spark, lake, {**load_sources(spark, folder), **(sources or {})}, clock=clock))
     fail_on_divergence(run.bronze.report.collect(), "reconciliacao")
     if until == "bronze":
         return run
@@ -123,11 +124,10 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expected_inventory_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected row counts (from the sources) against the newest bronze snapshots present."""
-    run = run_pipeline(spark, folder, until="bronze")
-    expected = {t: read_table(spark, folder, t) for t in EXPECTED_TABLES}
-    counts = count_all(expected)
-    return check_inventory(spark, run.lake, "bronze", counts)
+    """Rows that the silver job reported for what gold needs against the newest silver snapshots, counted anew."""
+    run = run_pipeline(spark, folder, until="silver")
+    reported = {r["tabela"]: r["linhas"] for r in run.silver.collect()}
+    return check_inventory(spark, run.lake, "silver", {t: reported[t] for t in EXPECTED_TABLES})
 
 
 def check_inventory(spark: SparkSession, lake: Lake, layer: str, expected: dict[str, int]) -> DataFrame:
@@ -155,3 +155,9 @@ def csv_footprint_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated CSV size of the microdata against its Parquet size."""
     return inventory.csv_footprint(spark, folder, "alunos")
 
+
+def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined students judged again once being present without a score is allowed."""
+    lake = run_pipeline(spark, folder, until="silver").lake
+    rules = [rule for rule in quarantine_rules() if rule[0] != C.REASON_PRESENT_NO_SCORE]
+    return reprocess_quarantine(spark, lake, rules)

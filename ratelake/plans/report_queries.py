@@ -91,7 +91,6 @@ def undecoded_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name, slice_table in (("alunos", "alunos"), ("municipio", "uf")):
         pairs = transform.dictionary_slice(dic, slice_table, "rede")
-        checks.run_checks([transform.dictionary_conflicts(pairs, f"{slice_table}.rede")])
         parts.append(quality.undecoded_count(read_table(spark, folder, name), "rede", pairs, name))
     return reduce(DataFrame.unionByName, parts)
 
@@ -206,7 +205,7 @@ def state_gap_to_target(spark: SparkSession, folder: str) -> DataFrame:
     uf = (read_table(spark, folder, "uf").filter(F.col("rede") == C.PUBLIC_NETWORK_CODE)
           .select("ano", "sigla_uf", F.col("taxa_alfabetizacao").alias("taxa")))
     current = current_targets_long(read_table(spark, folder, "meta_alfabetizacao_uf"), ["sigla_uf"])
-    checks.run_checks([targets.target_check(uf, current, ["sigla_uf"], name="states x current targets")])
+    checks.run_checks([checks.Check("states with two current targets for one year", checks.repeated_keys(current, ["sigla_uf", "ano_meta"]))])
     joined = targets.attach_target(uf, current, ["sigla_uf"])
     both = F.col("taxa").isNotNull() & F.col("meta_taxa").isNotNull()
     return targets.gap_and_verdict(joined, decided=both) \

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake import config as C
-from ratelake.operators import indicators, profile, ranking, targets
+from ratelake.operators import indicators, profile, ranking, targets, transform
 from ratelake.plans import events as ev
-from ratelake.plans.indicator import Indicator, event_success, event_sums, public_events
+from ratelake.plans.indicator import Indicator, event_success, event_sums
 from ratelake.session import fresh_folder
 from ratelake.sources.tables import read_table
 from ratelake.streaming.estimate import RunningEstimate
 from ratelake.streaming.ingest import Consumer, counters_frame
+from ratelake.streaming.upkeep import redrive
 
 BUSIEST_K = 5
 ON_TRACK_MIN_EVENTS = 20
@@ -56,10 +57,8 @@ def dlq_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 def overall_stream_rate(spark: SparkSession, folder: str) -> DataFrame:
     """One weighted rate over all accepted events and one over the public network."""
     ind = Indicator(spark, folder)
-    pairs_decoded = public_events(ind.accepted, ind.student_networks).select(
-        "id_evento", F.lit(True).alias("__public"))
-    rows = ind.accepted.join(pairs_decoded, "id_evento", "left")
-    public = F.coalesce(F.col("__public"), F.lit(False))
+    rows = transform.decode(ind.accepted, ind.student_networks, "rede", "rede_nome")
+    public = F.coalesce(F.col("rede_nome").isin(list(C.PUBLIC_NETWORK_LABELS)), F.lit(False))
     return rows.agg(*indicators.overall_weighted_rate(rows, "peso_aluno", event_success()),
                     *indicators.overall_weighted_rate(rows, "peso_aluno", event_success(),
                                                       public, "_publica"))
@@ -163,3 +162,9 @@ def running_estimate_stream(spark: SparkSession, folder: str) -> DataFrame:
     consumer.drain()
     return running.result()
 
+
+def dead_letter_redrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Events recovered from the dead letters once numbers written as text are read as numbers."""
+    consumer, _ = _consumer(spark, folder)
+    consumer.drain()
+    return redrive(consumer.log)

@@ -87,20 +87,38 @@ class Lake:
 
         The explicit partition path is overwritten, so a same-day rerun replaces it even
         with zero rows, and other days stay as they are. Rows are counted while writing.
+        If the day has several versions, the one that readers see is replaced.
         """
-        path = self.partition_path(layer, table, day)
+        versions = [d for d in self.complete_days(layer, table) if d.split(".")[0] == day]
+        path = self.partition_path(layer, table, versions[-1] if versions else day)
         obs = Observation(f"write_{layer}_{table}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return WriteResult(table, path, int(obs.get["rows"]))
 
+    def free_version(self, layer: str, table: str, day: str) -> str:
+        """Name of the next version of a day's partition."""
+        taken = {d.split("=", 1)[-1] for d in list_dirs(self.spark, self.table_path(layer, table))}
+        return next(v for v in (day, *(f"{day}.{n:04d}" for n in range(1, 10_000))) if v not in taken)
+
+    def stage(self, df: DataFrame, layer: str, table: str, day: str) -> WriteResult:
+        """Write a new version of a day's partition that readers do not see before :meth:`release`."""
+        path = self.partition_path(layer, table, self.free_version(layer, table, day))
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        return WriteResult(table, path, self.spark.read.schema(df.schema).parquet(path).count())
+
+    def release(self, *staged: WriteResult) -> None:
+        """Let readers see staged versions, one right after the other."""
+        for written in staged:
+            path, fs = _fs(self.spark, f"{written.path}/_SUCCESS")
+            fs.create(path).close()
+
     def add_snapshot(self, df: DataFrame, layer: str, table: str, day: str) -> WriteResult:
         """Write ``df`` as a new version of the ``day`` partition and reread it.
 
         Earlier versions of the day stay, so a table that points at one is unchanged until
         it is repointed. A version that does not read back with the rows written is removed.
         """
-        taken = {d.split("=", 1)[-1] for d in list_dirs(self.spark, self.table_path(layer, table))}
-        version = next(v for v in (day, *(f"{day}.{n:04d}" for n in range(1, 10_000))) if v not in taken)
+        version = self.free_version(layer, table, day)
         written = self.write_snapshot(df, layer, table, version)
         if self.reread_count(written) != written.rows:
             path, fs = _fs(self.spark, written.path)
@@ -128,6 +146,10 @@ class Lake:
                 f"no complete {layer} snapshot of {table}; run {writer} first")
         return days[-1]
 
+    def snapshot(self, layer: str, table: str, day: str | None = None, writer: str = "the job that writes it") -> DataFrame:
+        """The named day's snapshot, or the newest one without a day."""
+        return self.dated_snapshot(layer, table, day) if day else self.latest_snapshot(layer, table, writer=writer)
+
     def latest_snapshot(self, layer: str, table: str, columns: list[str] | None = None,
                         writer: str = "the job that writes it") -> DataFrame:
         """Chosen columns of the newest complete partition; older partitions are never read."""

@@ -1,4 +1,4 @@
-"""Source tables, one Parquet dataset per table name below a folder or URI."""
+"""Source tables: one Parquet dataset per table name below a folder or URI, or any Spark source."""
 
 from __future__ import annotations
 
@@ -14,10 +14,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_source(spark: SparkSession, fmt: str, options: dict[str, str] | None = None,
-                path: str | None = None, table: str | None = None) -> DataFrame:
-    """Full extract of a source through any Spark connector (parquet, jdbc, a catalog table...)."""
-    if table is not None:
-        return spark.table(table)
-    reader = spark.read.format(fmt).options(**(options or {}))
-    return reader.load(path) if path is not None else reader.load()
+def read_source(spark: SparkSession, name: str) -> DataFrame:
+    """Full extract of a catalog table, as it is now."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -53,15 +53,14 @@ def run_stages(stages: dict[str, Callable[[], tuple[DataFrame | None, DataFrame
     return done
 
 
-def full_refresh(spark: SparkSession, lake: Lake, sources: dict, messages: str, day: str,
-                 pattern: str | None = None) -> list[Stage]:
+def full_refresh(spark: SparkSession, lake: Lake, sources: dict, messages: str, day: str) -> list[Stage]:
     """Source tables and messages to the published indicator for ``day``, stopping at the first failed stage.
 
     The series is published only at the very end, so a failed run leaves the table as it
     was. Later applications see the table if the catalog is a persistent one.
     """
     def stream() -> tuple[None, None]:
-        Consumer(spark, messages, event_log(lake).root, f"{lake.root}/_checkpoints/stream_to_bronze", pattern=pattern, day=day).drain()
+        Consumer(spark, messages, event_log(lake).root, f"{lake.root}/_checkpoints/stream_to_bronze", day=day).drain()
         return None, None
 
     return run_stages({

@@ -21,6 +21,7 @@ from ratelake.session import RunClock, fresh_folder
 from ratelake.sources import inventory
 from ratelake.operators.checks import CheckFailed
 from ratelake.sources.lake import Lake, data_files
+from ratelake.sources.tables import stream_path
 from ratelake.streaming.ingest import Consumer
 
 INVENTORY_TABLES = list(C.ALL_SOURCE_TABLES)
@@ -43,9 +44,8 @@ def new_lake(spark: SparkSession) -> Lake:
 
 def drain_messages(spark: SparkSession, folder: str, lake: Lake) -> Consumer:
     """Run the stream consumer over the message table of ``folder`` into the lake's bronze."""
-    consumer = Consumer(spark, folder, lake.table_path("bronze", C.EVENT_LOG_TABLE),
-                        f"{lake.root}/_checkpoints/stream_to_bronze",
-                        pattern=f"{C.MESSAGES_TABLE}.parquet")
+    consumer = Consumer(spark, stream_path(folder, C.MESSAGES_TABLE), lake.table_path("bronze", C.EVENT_LOG_TABLE),
+                        f"{lake.root}/_checkpoints/stream_to_bronze")
     consumer.drain()
     return consumer
 

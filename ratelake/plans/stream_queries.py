@@ -15,7 +15,7 @@ from ratelake.operators import indicators, profile, ranking, targets, transform
 from ratelake.plans import events as ev
 from ratelake.plans.indicator import Indicator, event_success, event_sums
 from ratelake.session import fresh_folder
-from ratelake.sources.tables import read_table
+from ratelake.sources.tables import read_table, stream_path
 from ratelake.streaming.estimate import RunningEstimate
 from ratelake.streaming.ingest import Consumer, counters_frame
 from ratelake.streaming.upkeep import redrive
@@ -126,9 +126,8 @@ def stream_event_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def _consumer(spark: SparkSession, folder: str, on_batch=None) -> tuple[Consumer, str]:
     root = fresh_folder(spark, "stream")
-    consumer = Consumer(spark, folder, f"{root}/bronze/{C.EVENT_LOG_TABLE}",
-                        f"{root}/_checkpoints/stream_to_bronze",
-                        pattern=f"{C.MESSAGES_TABLE}.parquet", on_batch=on_batch)
+    consumer = Consumer(spark, stream_path(folder, C.MESSAGES_TABLE), f"{root}/bronze/{C.EVENT_LOG_TABLE}",
+                        f"{root}/_checkpoints/stream_to_bronze", on_batch=on_batch)
     return consumer, root
 
 

@@ -9,6 +9,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path by which a stream reads a source table, be it one file or a folder of them.
+
+    A stream takes a single file only through a pattern; this one matches the table's name alone.
+    """
+    return f"{table_path(folder, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table; columns are pruned and filters pushed to the scan by Catalyst."""
     return spark.read.parquet(table_path(folder, name))

@@ -37,9 +37,8 @@ def test_lineage_and_reconciliation(spark):
 
 
 def test_divergence_fails_the_run(spark):
-    lake = Lake(spark, tempfile.mkdtemp(prefix="run-"))
-    result = batch_to_bronze(spark, lake, {"t": small(spark, 4)}, day="2026-01-01",
-                             fresh_counts={"t": small(spark, 5)})
+    lake, reads = Lake(spark, tempfile.mkdtemp(prefix="run-")), iter([small(spark, 4), small(spark, 5)])
+    result = batch_to_bronze(spark, lake, {"t": lambda: next(reads)}, day="2026-01-01")
     assert not result.ok and result.report.first()["reconciliacao"] == "DIVERGIU"
 
 
@@ -107,7 +106,7 @@ def test_failed_input_check_writes_nothing(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-")
     lake = Lake(spark, root)
     sources = load_sources(spark, sf0001)
-    sources["diretorio_municipio"] = sources["diretorio_municipio"].unionByName(sources["diretorio_municipio"])
+    sources["diretorio_municipio"] = sources["diretorio_municipio"]().unionByName(sources["diretorio_municipio"]())
     batch_to_bronze(spark, lake, sources, day="2026-01-01")
     consumer = Consumer(spark, sf0001, f"{root}/log", f"{root}/ck", pattern=f"{C.MESSAGES_TABLE}.parquet")
     consumer.drain()

@@ -43,7 +43,7 @@ WORDS, LEAST_TIMES = 4, 50
 #: Share of the training tokens from which the row of a word or context is sent to all tasks;
 #: at most the inverse of words have it. All other rows are joined.
 SENT_SHARE = 1e-6
-#: Bits of the filters that spare most lookups of unknown contexts.
+#: Bits of the filters that spare most lookups of contexts, and of words after them, that the tree does not have.
 FILTER_BITS = 1 << 27
 #: Words a worker remembers or counts before it starts afresh, and tokens counted at once.
 REMEMBERED_WORDS, TOKENS = 400_000, 2_000_000
@@ -354,11 +354,11 @@ def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_
     # By number of a word among the common ones.
     base, root = np.log10((times + PRIOR) / whole), np.log10(chances)
     sent = documents.sparkSession.sparkContext.broadcast(
-        (words, base, root, filter_of(tree.where("is_context").select("key")),
+        (words, base, root, filter_of(tree.where("is_context").select("key")), filter_of(tree.where(~frequent).select("key")),
          np.r_[keys[order], np.uint64(2**64 - 1)], np.r_[rows["gain"].to_numpy()[order], 0.0]))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, base, root, contexts, sent_keys, gains = sent.value
+        common, base, root, contexts, unsent, sent_keys, gains = sent.value
         speller = lower.value
         vocabulary, spelled = Vocabulary(common), {}
         for batch in batches:
@@ -375,7 +375,8 @@ def score(documents: DataFrame, usable: Column, id_column: str = "doc_id", text_
                         place = np.searchsorted(sent_keys, key)
                         found = sent_keys[place] == key
                         score += np.bincount(text[usable[found]], gains[place[found]], len(part))
-                        joined.append((text[usable[~found]], key[~found]))
+                        asked = ~found & may_have(unsent, key)
+                        joined.append((text[usable[asked]], key[asked]))
                 rare = np.flatnonzero(~is_common)
                 others = Counter(zip(text[rare].tolist(), map(words.__getitem__, rare.tolist())))
                 if len(spelled) > REMEMBERED_WORDS:

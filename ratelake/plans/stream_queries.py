@@ -124,10 +124,10 @@ def stream_event_lag(spark: SparkSession, folder: str) -> DataFrame:
         .orderBy("mes_publicacao"))
 
 
-def _consumer(spark: SparkSession, folder: str, on_batch=None) -> tuple[Consumer, str]:
+def _consumer(spark: SparkSession, folder: str) -> tuple[Consumer, str]:
     root = fresh_folder(spark, "stream")
     consumer = Consumer(spark, stream_path(folder, C.MESSAGES_TABLE), f"{root}/bronze/{C.EVENT_LOG_TABLE}",
-                        f"{root}/_checkpoints/stream_to_bronze", on_batch=on_batch)
+                        f"{root}/_checkpoints/stream_to_bronze")
     return consumer, root
 
 
@@ -157,8 +157,9 @@ def running_estimate_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "estimate")
     running = RunningEstimate(spark, root, ind.table("diretorio_municipio"),
                               ind.student_networks, ind.table("meta_alfabetizacao_municipio"))
-    consumer, _ = _consumer(spark, folder, on_batch=running.update)
+    consumer, _ = _consumer(spark, folder)
     consumer.drain()
+    running.follow(consumer.log)
     return running.result()
 
 

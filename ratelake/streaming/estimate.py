@@ -1,29 +1,25 @@
-"""The running estimate: per-municipality event sums kept as versioned state.
+"""The running estimate: a streaming aggregation over the event log.
 
-After each micro-batch of the consumer, the batch's accepted public-network events are
-summed per municipality and added to the previous state version, and the full estimate
-table is rewritten from the new state. State is at municipality grain (one small row
-per municipality), versioned by batch id so a re-run batch starts again from the
-version before it. Once the stream is drained the result equals the batch estimate
-over all accepted events, however the input was split into micro-batches.
+Spark keeps the sums per municipality, and the ids they hold, in its state store. After each
+micro-batch the whole estimate is written anew with current names and targets. An event
+counts once even if the log shows it again, after a repeated micro-batch or a merge of files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelake.operators.indicators import rollup_sums
 from ratelake.operators.checks import run_checks
 from ratelake.plans.indicator import estimate_checks, estimate_from_sums, event_sums
 from ratelake.session import RunClock
-from ratelake.sources.lake import list_dirs
+from ratelake.streaming.ingest import LOG_SCHEMA, ROUTE_ACCEPTED, EventLog
 
 RESULT_COLUMNS = ["ano", "id_municipio", "taxa_estimada", "alunos_no_fluxo", "origem", "nome",
                   "sigla_uf", "nome_uf", "nome_regiao", "meta_taxa"]
 
 
 class RunningEstimate:
-    """Keeps the estimate up to date; use :meth:`update` as the consumer's batch callback."""
+    """Keeps the estimate below ``root`` up to date with the event log, across restarts."""
 
     def __init__(self, spark: SparkSession, root: str, directory: DataFrame,
                  student_networks: DataFrame, wide_targets: DataFrame):
@@ -31,37 +27,18 @@ class RunningEstimate:
         self.root = root.rstrip("/")
         self.directory, self.networks, self.targets = directory, student_networks, wide_targets
 
-    @property
-    def state_root(self) -> str:
-        return f"{self.root}/estado"
+    def publish(self, sums: DataFrame, _batch: int) -> None:
+        """Replace the estimate by that of the sums so far."""
+        run_checks(estimate_checks(sums.select("id_municipio"), self.directory, self.targets))
+        result = estimate_from_sums(sums, self.directory, self.targets, RunClock())
+        result.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/resultado")
 
-    @property
-    def result_path(self) -> str:
-        return f"{self.root}/resultado"
-
-    def _versions(self) -> list[tuple[int, str]]:
-        """Number and micro-batch of every kept state, oldest first."""
-        names = [d.split("=", 1)[1] for d in list_dirs(self.spark, self.state_root) if d.startswith("versao=")]
-        return sorted((int(n.split("_", 1)[0]), n.split("_", 1)[1]) for n in names)
-
-    def update(self, accepted: DataFrame, batch: str) -> None:
-        """Add the accepted events of a micro-batch, named uniquely among all streams.
-
-        A micro-batch that runs again replaces the state it left and starts from the one before.
-        """
-        sums, versions = event_sums(accepted, self.networks), self._versions()
-        number = next((n for n, b in versions if b == batch), versions[-1][0] + 1 if versions else 0)
-        older = [v for v in versions if v[0] < number]
-        if older:
-            previous = self.spark.read.parquet("{}/versao={}_{}".format(self.state_root, *older[-1]))
-            sums = rollup_sums(previous.unionByName(sums), ["id_municipio"])
-        path = f"{self.state_root}/versao={number}_{batch}"
-        sums.write.mode("overwrite").parquet(path)
-        state = self.spark.read.parquet(path)
-        estimated = state.select("id_municipio")
-        run_checks(estimate_checks(estimated, self.directory, self.targets))
-        result = estimate_from_sums(state, self.directory, self.targets, RunClock())
-        result.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(self.result_path)
+    def follow(self, log: EventLog, files_per_batch: int = 1000) -> None:
+        """Take in what was logged since the last call, then stop."""
+        events = (self.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+                  .parquet(f"{log.root}/rota={ROUTE_ACCEPTED}").dropDuplicates(["id_evento"]))
+        (event_sums(events, self.networks).writeStream.outputMode("complete").foreachBatch(self.publish)
+         .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.result_path)
+        return self.spark.read.parquet(f"{self.root}/resultado")

@@ -179,13 +179,12 @@ class Consumer:
 
     def __init__(self, spark: SparkSession, source: str, log_root: str, checkpoint: str,
                  pattern: str | None = None, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
-                 on_batch=None, day: str | None = None):
+                 day: str | None = None):
         self.spark = spark
         self.source, self.pattern = source, pattern
         self.log = EventLog(spark, log_root)
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
-        self.on_batch = on_batch
         self.day = day
         self.counters = Counters()
 
@@ -222,8 +221,6 @@ class Consumer:
             day = self.log.day_of_batch(label) or self.day or clock.day
             if n_accepted + malformed > 0:
                 self.log.write(out.withColumn(C.EVENT_LOG_PARTITION, F.lit(day)), label)
-            if self.on_batch is not None:
-                self.on_batch(accepted, label)
             accepted.unpersist()
             valid = read - malformed
             self.counters.add(read, n_accepted, valid - n_accepted, malformed)

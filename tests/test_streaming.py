@@ -10,6 +10,7 @@ from ratelake.plans.indicator import Indicator
 from ratelake.sources.tables import read_table
 from ratelake.streaming.estimate import RunningEstimate
 from ratelake.streaming.ingest import MESSAGE_SCHEMA, Consumer
+from ratelake.streaming.upkeep import compact
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows
 
@@ -73,13 +74,16 @@ def test_stream_in_slices_equals_batch(spark):
     ind = Indicator(spark, folder)
     running = RunningEstimate(spark, f"{root}/estimate", ind.table("diretorio_municipio"),
                               ind.student_networks, ind.table("meta_alfabetizacao_municipio"))
-    consumer = Consumer(spark, f"{root}/landing", f"{root}/log", f"{root}/ck", files_per_batch=1,
-                        on_batch=running.update)
+    consumer = Consumer(spark, f"{root}/landing", f"{root}/log", f"{root}/ck", files_per_batch=1)
     counters = consumer.drain()
+    running.follow(consumer.log, files_per_batch=5)
     assert len(counters.lotes) == 3
     batch = ind.estimates
     cols = ["ano", "id_municipio", "taxa_estimada", "alunos_no_fluxo", "origem", "nome", "meta_taxa"]
     assert_same_rows(running.result().select(*cols).collect(), batch.select(*cols).collect(), cols)
+    compact(consumer.log)
+    running.follow(consumer.log)
+    assert_same_rows(running.result().select(*cols).collect(), batch.select(*cols).collect(), cols)
     logged = consumer.log.accepted().select(*C.EVENT_FIELDS)
     assert_same_rows(logged.collect(), ind.accepted.collect(), list(C.EVENT_FIELDS))
 

@@ -66,8 +66,8 @@ def decode(df: DataFrame, pairs: DataFrame, code: str, label: str) -> DataFrame:
     return (df.join(lookup, F.col(code) == F.col("__code"), "left").drop("__code"))
 
 
-def prepare_students(alunos: DataFrame, network_pairs: DataFrame) -> DataFrame:
-    """Student rows as silver keeps them, before the quarantine split.
+def prepare_students(alunos: DataFrame, network_pairs: DataFrame, *more: str) -> DataFrame:
+    """Student rows as silver keeps them, before the quarantine split, with ``more`` columns as they are.
 
     NaN scores and weights become null; ``presente`` is true exactly when the presence
     code is "1"; ``rede_nome`` is the network label.
@@ -76,7 +76,7 @@ def prepare_students(alunos: DataFrame, network_pairs: DataFrame) -> DataFrame:
         "ano", "id_municipio", "id_aluno", "rede", "presenca", "alfabetizado",
         nan_to_null("proficiencia").alias("proficiencia"),
         nan_to_null("peso_aluno").alias("peso_aluno"),
-        code_is("presenca", "1").alias("presente"),
+        code_is("presenca", "1").alias("presente"), *more,
     )
     return decode(prepared, network_pairs, "rede", "rede_nome")
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ratelake import config as C
 from ratelake.functions.rates import rate_from_sums, share, weighted_sums
-from ratelake.operators import clusters
+from ratelake.operators import clusters, quality, transform
 from ratelake.operators.indicators import rate_sums
 from ratelake.plans import events as ev
-from ratelake.plans.indicator import (Indicator, current_targets_of_year, event_success, public_events)
+from ratelake.plans.indicator import (Indicator, current_targets_of_year, event_success, public_events, quarantine_rules)
 from ratelake.sources.tables import read_table
 
 NETWORKS = ["1", "2", "3", "4"]
@@ -135,3 +135,44 @@ def vulnerability_profiles(spark: SparkSession, folder: str, year: int = PROFILE
     rows = Indicator(spark, folder).series.filter((F.col("origem") == C.ORIGIN_OFFICIAL) & (F.col("ano") == year)).select(
         "id_municipio", *PROFILE_MEASURES).dropna()
     return clusters.profiles(rows, PROFILE_MEASURES, k, "taxa", "id_municipio")
+
+
+def inequality_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Variance of the scores per year, for the country and each state, split into what lies between states,
+    municipalities, schools and pupils.
+
+    Scores are taken relative to their state's mean, found first, so that squares keep their
+    digits. The microdata is then summed per school, and all else comes from those sums.
+    """
+    ind = Indicator(spark, folder)
+    ind.verify("students")
+    students, _ = quality.quarantine_split(transform.prepare_students(ind.table("alunos"), ind.student_networks, "id_escola"), quarantine_rules())
+    places = ind.table("diretorio_municipio").select("id_municipio", F.col("sigla_uf").alias("uf"))
+    scored = (students.filter(F.col("proficiencia").isNotNull() & (F.col("peso_aluno") > 0)).join(places, "id_municipio")
+              .select("ano", "uf", "id_municipio", "id_escola", F.col("proficiencia").alias("x"), F.col("peso_aluno").alias("w")))
+    state = ["ano", "uf"]
+    centres = scored.groupBy(*state).agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("centro"))
+    off = F.col("x") - F.col("centro")
+    # d: weighted sum of differences from the centre; level sums of d * d / w give the squares between groups.
+    schools = (scored.join(centres, state).groupBy(*state, "id_municipio", "id_escola")
+               .agg(F.count(F.lit(1)).alias("alunos"), F.sum("w").alias("w"), F.sum(F.col("w") * off).alias("d"), F.sum(F.col("w") * off * off).alias("q"),
+                    F.min("x").alias("menor"), F.max("x").alias("maior"), F.first("centro").alias("centro")))
+    square = F.col("d") * F.col("d") / F.col("w")
+    between = lambda inner: F.greatest(F.sum(inner) - F.sum("d") * F.sum("d") / F.sum("w"), F.lit(0.0))
+    kept = [F.sum("alunos").alias("alunos"), F.min("menor").alias("menor"), F.max("maior").alias("maior"), F.first("centro").alias("centro"),
+            F.sum("w").alias("w"), F.sum("d").alias("d")]
+    towns = schools.groupBy(*state, "id_municipio").agg(*kept, F.sum(F.greatest(F.col("q") - square, F.lit(0.0))).alias("alunos_"), between(square).alias("escolas"))
+    states = (towns.groupBy(*state).agg(*kept, F.sum("alunos_").alias("alunos_"), F.sum("escolas").alias("escolas"), between(square).alias("municipios"))
+              .withColumn("media", F.col("centro") + F.col("d") / F.col("w")))
+    country = Window.partitionBy("ano")
+    away = F.col("media") - F.sum(F.col("w") * F.col("media")).over(country) / F.sum("w").over(country)
+    parts = ["ufs", "municipios", "escolas", "alunos_"]
+    territory = lambda name, part: F.struct(name.alias("territorio"), part.alias("ufs"))
+    summed = (states.withColumn("entre", F.col("w") * away * away)
+              .select("*", F.inline(F.array(territory(F.lit("Brasil"), F.col("entre")), territory(F.col("uf"), F.lit(0.0)))))
+              .groupBy("ano", "territorio")
+              .agg(F.sum("alunos").alias("alunos"), F.sum("w").alias("w"), (F.min("menor") < F.max("maior")).alias("differ"), *[F.sum(p).alias(p) for p in parts]))
+    whole = sum((F.col(p) for p in parts[1:]), F.col(parts[0]))
+    percent = lambda part, name: F.when(F.col("differ"), F.round(100 * F.col(part) / whole, 6)).alias(name)
+    return summed.select("ano", "territorio", "alunos", F.when(F.col("differ"), F.round(whole / F.col("w"), 6)).otherwise(0.0).alias("variancia"),
+                         *map(percent, parts, ["entre_ufs", "entre_municipios", "entre_escolas", "entre_alunos"]))

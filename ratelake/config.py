@@ -29,6 +29,8 @@ EVENT_FIELDS = (
 )
 EVENT_STRING_FIELDS = ("id_evento", "event_time", "id_municipio", "rede", "id_aluno")
 EVENT_SCHEMA_VERSION = 1
+# Text fields that later versions of the contract require besides those of version 1.
+EVENT_ADDED_FIELDS = {2: ("serie",)}
 
 # Dead-letter reasons of the event contract (wording is part of the output).
 REASON_INVALID_JSON = "JSON invalido"

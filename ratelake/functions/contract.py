@@ -1,4 +1,4 @@
-"""Event contract v1 as column expressions, for batch and streaming plans alike.
+"""The event contract as column expressions, for batch and streaming plans alike.
 
 The payload is parsed once into a VARIANT. Variants tell a missing field (SQL null)
 from a JSON null (variant type VOID) and from a mistyped one, which a struct schema
@@ -65,42 +65,58 @@ def version_text(v: Column, text: Column) -> Column:
     return F.when(same, written).otherwise(value)
 
 
-def rejection_reason(v: Column, text: Column) -> Column:
+def added_fields(versions: tuple[int, ...]) -> dict[str, int]:
+    """Fields that ``versions`` of the contract add to those of the first, and the version that needs each."""
+    return {name: n for n in versions for name in C.EVENT_ADDED_FIELDS.get(n, ())}
+
+
+def has_version(v: Column, *versions: int) -> Column:
+    value = field(v, "schema_version", "double")
+    return _is_number(v, "schema_version") & F.coalesce(reduce(lambda a, b: a | b, [value == float(n) for n in versions]), F.lit(False))
+
+
+def rejection_reason(v: Column, text: Column, versions: tuple[int, ...] = (C.EVENT_SCHEMA_VERSION,)) -> Column:
     """The first contract check a parsed payload fails, or null when it is valid.
 
+    An event may have any of the contract's ``versions`` and is judged by its own.
+
     ``v`` is the result of :func:`parse_payload` for ``text``; null means it was not strict JSON.
     Lists of field names are built with ``concat_ws`` over conditional literals (which
     skips nulls) rather than array lambdas, so the whole check stays in generated code.
     """
+    added = added_fields(versions)
+
+    def needed(n: str, wrong: Column) -> Column:
+        return has_version(v, added[n]) & wrong if n in added else wrong
+
     def absent(n: str) -> Column:
-        return field(v, n).isNull()
+        return needed(n, field(v, n).isNull())
 
     def not_text(n: str) -> Column:
-        return _type_of(v, n) != "STRING"
+        return needed(n, _type_of(v, n) != "STRING")
 
-    required = sorted(C.EVENT_FIELDS)
+    required, texts = sorted([*C.EVENT_FIELDS, *added]), [*C.EVENT_STRING_FIELDS, *added]
     any_missing = reduce(lambda a, b: a | b, [absent(n) for n in required])
-    any_not_text = reduce(lambda a, b: a | b, [not_text(n) for n in C.EVENT_STRING_FIELDS])
-    version_ok = _is_number(v, "schema_version") & (
-        field(v, "schema_version", "double") == float(C.EVENT_SCHEMA_VERSION))
+    any_not_text = reduce(lambda a, b: a | b, [not_text(n) for n in texts])
     root_type = F.schema_of_variant(v)
     return (
         F.when(v.isNull() | (root_type == "VOID"), F.lit(C.REASON_INVALID_JSON))
         .when(~root_type.startswith("OBJECT"), F.lit(C.REASON_NOT_OBJECT))
         .when(any_missing, F.concat(F.lit(C.REASON_MISSING_FIELDS + "["),
                                     _name_list(required, absent), F.lit("]")))
-        .when(~F.coalesce(version_ok, F.lit(False)),
+        .when(~has_version(v, *versions),
               F.concat(F.lit(C.REASON_UNKNOWN_VERSION), version_text(v, text)))
         .when(~_is_number(v, "proficiencia"), F.lit(C.REASON_SCORE_NOT_NUMBER))
         .when(~_is_number(v, "peso_aluno"), F.lit(C.REASON_WEIGHT_NOT_NUMBER))
         .when(F.coalesce(any_not_text, F.lit(True)),
               F.concat(F.lit(C.REASON_FIELD_NOT_TEXT + "["),
-                       _name_list(list(C.EVENT_STRING_FIELDS),
+                       _name_list(texts,
                                   lambda n: F.coalesce(not_text(n), F.lit(True))), F.lit("]")))
     )
 
 
-def event_columns(v: Column) -> list[Column]:
-    """The eight contract fields of a valid payload, typed as bronze stores them."""
+def event_columns(v: Column, versions: tuple[int, ...] = (C.EVENT_SCHEMA_VERSION,)) -> list[Column]:
+    """The contract's fields of a valid payload, typed as bronze stores them; null where its version has no such field."""
     types = {"schema_version": "bigint", "proficiencia": "double", "peso_aluno": "double"}
-    return [field(v, n, types.get(n, "string")).alias(n) for n in C.EVENT_FIELDS]
+    return [*[field(v, n, types.get(n, "string")).alias(n) for n in C.EVENT_FIELDS],
+            *[F.when(has_version(v, needs), field(v, n, "string")).alias(n) for n, needs in added_fields(versions).items()]]

@@ -3,7 +3,7 @@
 One Structured Streaming query reads raw deliveries, and each micro-batch is handled in
 ``foreachBatch``:
 
-1. every delivery is judged by the contract (:mod:`ratelake.functions.contract`);
+1. every delivery is judged by its version of the contract (:mod:`ratelake.functions.contract`);
 2. among valid deliveries the first of each event id, in (publish time, message id)
    order, is kept, as a grouped minimum with map-side partial aggregation;
 3. ids already in the event log are dropped. The batch's ids, whose number is bounded by
@@ -56,7 +56,7 @@ BATCH_COLUMN = "lote"
 # Beginning of the labels of partitions that stand for others.
 REWRITTEN = "troca-"
 LOG_SCHEMA = ("id_evento string, schema_version bigint, event_time string, id_municipio string, rede string, "
-              "id_aluno string, proficiencia double, peso_aluno double, _processing_timestamp timestamp, _source string, "
+              "id_aluno string, proficiencia double, peso_aluno double, serie string, _processing_timestamp timestamp, _source string, "
               "payload binary, motivo string, publicado_em timestamp, id_mensagem bigint, "
               f"{C.EVENT_LOG_PARTITION} date, {BATCH_COLUMN} string")
 
@@ -119,14 +119,18 @@ class EventLog:
         (replaced.select("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).distinct().coalesce(1)
          .write.parquet(f"{self.root}/_trocas/{label}"))
 
-    def accepted(self, writer: str = "stream_to_bronze", until: str | None = None) -> DataFrame:
-        """Every accepted event of every committed micro-batch, with its processing date (``until`` a day, if given)."""
+    def accepted(self, writer: str = "stream_to_bronze", until: str | None = None,
+                 added: tuple[str, ...] = ()) -> DataFrame:
+        """Every accepted event of every committed micro-batch, with its processing date (``until`` a day, if given).
+
+        ``added`` names fields of later contract versions to return too; they are null in events that lack them.
+        """
         if not exists(self.spark, f"{self.root}/rota={ROUTE_ACCEPTED}"):
             raise FileNotFoundError(f"the event log holds no file; run {writer} first")
         df = self.rows(ROUTE_ACCEPTED)
         if until:
             df = df.filter(F.col(C.EVENT_LOG_PARTITION) <= F.lit(until).cast("date"))
-        return df.select(*C.EVENT_FIELDS, "_processing_timestamp", "_source", C.EVENT_LOG_PARTITION)
+        return df.select(*C.EVENT_FIELDS, *added, "_processing_timestamp", "_source", C.EVENT_LOG_PARTITION)
 
     def dead_letters(self) -> DataFrame:
         """Original bytes and reason of every dead letter (reading consumes nothing)."""
@@ -174,18 +178,19 @@ class Consumer:
     chave_ordenacao, payload); ``pattern`` selects file names within it. The stream's
     checkpoint and the event log survive restarts: a later run resumes where the last
     committed micro-batch ended, and ids accepted before stay accepted, with no expiry.
-    Events are logged under ``day``, today if not given.
+    Events are logged under ``day``, today if not given. Events of any of the contract's
+    ``versions`` are accepted; a consumer that knows more of them goes on from the same state.
     """
 
     def __init__(self, spark: SparkSession, source: str, log_root: str, checkpoint: str,
                  pattern: str | None = None, files_per_batch: int | None = DEFAULT_FILES_PER_BATCH,
-                 day: str | None = None):
+                 day: str | None = None, versions: tuple[int, ...] = (C.EVENT_SCHEMA_VERSION,)):
         self.spark = spark
         self.source, self.pattern = source, pattern
         self.log = EventLog(spark, log_root)
         self.checkpoint = checkpoint
         self.files_per_batch = files_per_batch
-        self.day = day
+        self.day, self.versions = day, versions
         self.counters = Counters()
 
     def stream(self) -> DataFrame:
@@ -203,7 +208,7 @@ class Consumer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock, label = RunClock(), f"{self.stream_id}-{batch_id}"
-        classified = ev.classify_messages(batch).persist()
+        classified = ev.classify_messages(batch, self.versions).persist()
         try:
             tally = classified.agg(F.count(F.lit(1)).alias("lidos"),
                                    F.count_if(F.col("motivo").isNotNull()).alias("malformados"),

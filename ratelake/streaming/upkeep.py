@@ -62,8 +62,9 @@ def numbers_from_text(payload: Column) -> Column:
     return F.regexp_replace(payload_text(payload), quoted, '"$1"$2$3').cast("binary")
 
 
-def redrive(log: EventLog, repair: Callable[[Column], Column] = numbers_from_text, day: str | None = None) -> DataFrame:
-    """Judge all dead letters again after ``repair`` and log the events that now pass; returns those.
+def redrive(log: EventLog, repair: Callable[[Column], Column] = numbers_from_text, day: str | None = None,
+            versions: tuple[int, ...] = (C.EVENT_SCHEMA_VERSION,)) -> DataFrame:
+    """Judge all dead letters again after ``repair``, by the contract's ``versions``, and log the events that now pass; returns those.
 
     In order of arrival, the first passing delivery of an id that the log does not know is
     recovered, under ``day`` (today, if not given); other passing ones are duplicates. Both leave the dead
@@ -74,7 +75,7 @@ def redrive(log: EventLog, repair: Callable[[Column], Column] = numbers_from_tex
     dead = log.rows(ROUTE_DLQ)
     letters = dead.select("payload", "motivo", *ev.ARRIVAL_ORDER, C.EVENT_LOG_PARTITION, BATCH_COLUMN)
     judged = ev.classify_messages(letters.withColumnsRenamed({"payload": "original", "motivo": "motivo_original"})
-                                  .withColumn("payload", repair(F.col("original")))).persist()
+                                  .withColumn("payload", repair(F.col("original"))), versions).persist()
     try:
         passing = judged.filter(F.col("motivo").isNull())
         if not passing.isEmpty():

@@ -1,8 +1,8 @@
 """Removal of repeated passages through suffix order.
 
 A start position is repeated when the ``length`` bytes from it also start elsewhere. In
-suffix order such positions stand side by side; the smallest position of such
-a group is the first match in the corpus.
+suffix order such positions stand side by side, and the previous or next smaller position
+gives the longest match that starts earlier in the corpus.
 
 No task could order the suffixes of a whole corpus, so positions are dealt by content
 first. The smallest hash among the short strings inside a window depends only on the
@@ -104,12 +104,29 @@ def segments(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(cut, schema)
 
 
+def smaller_positions(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix, in suffix order, the nearest one before and after it that starts earlier in the corpus.
+
+    Of all earlier suffixes, one of these two shares the longest prefix with it. -1 and the
+    number of suffixes mean that there is none. Each pass jumps over all that was passed before.
+    """
+    def before(positions: np.ndarray) -> np.ndarray:
+        nearest = np.arange(len(positions)) - 1
+        open_ = np.flatnonzero(nearest >= 0)
+        while len(open_ := open_[(nearest[open_] >= 0) & (positions[nearest[open_]] > positions[open_])]):
+            nearest[open_] = nearest[nearest[open_]]
+        return nearest
+
+    return before(positions), len(positions) - 1 - before(positions[::-1])[::-1]
+
+
 def matched_starts(parts: list[bytes], starts: np.ndarray, order: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Which window starts of some segments have an earlier match, and which any match.
 
-    ``order`` ranks the segments by where they first stand in the corpus. Windows are
-    ordered by their bytes; among equal ones, which are neighbours then, a start has an
-    earlier match if it is not the smallest position among them.
+    ``order`` ranks the segments by where they first stand in the corpus. Suffixes are
+    ordered by their first ``length`` bytes. The longest previous factor of a start is what it
+    shares with the previous or next smaller position in that order; it has an earlier match
+    if that is ``length`` bytes.
     """
     sizes = np.array([len(p) for p in parts])
     base = np.repeat(np.cumsum(sizes) - sizes, starts)
@@ -134,9 +151,10 @@ def matched_starts(parts: list[bytes], starts: np.ndarray, order: np.ndarray, le
         ordered, positions = rows[suffixes], rank[some][suffixes]
         joined = ordered[1:] == ordered[:-1]
         run = np.cumsum(np.r_[True, ~joined]) - 1
-        smallest = np.minimum.reduceat(positions, np.flatnonzero(np.r_[True, ~joined]))[run]
-        earlier[some[suffixes]] = smallest < positions
-        any_[some[suffixes]] = np.bincount(run)[run] > 1
+        previous, following = smaller_positions(positions)
+        earlier[some[suffixes]] = (((previous >= 0) & (run[previous] == run))
+                                   | ((following < len(run)) & (run[np.minimum(following, len(run) - 1)] == run)))
+        any_[some[suffixes]] = np.r_[False, joined] | np.r_[joined, False]
         at = end
     return earlier, any_
 

@@ -103,6 +103,27 @@ def test_repeats_removed(documents, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_smaller_positions():
+    draw = np.random.default_rng(5)
+    for positions in ([], [3], range(50), range(50, 0, -1), *(draw.permutation(n) for n in (2, 7, 60, 300))):
+        positions = np.array(positions, np.int64)
+        before, after = repeats.smaller_positions(positions)
+        for i, p in enumerate(positions):
+            assert before[i] == max((j for j in range(i) if positions[j] < p), default=-1)
+            assert after[i] == min((j for j in range(i + 1, len(positions)) if positions[j] < p), default=len(positions))
+
+
+def test_longest_previous_factors():
+    draw = random.Random(2)
+    parts = [bytes(draw.choice(b"ab") for _ in range(draw.randint(8, 40))) for _ in range(60)]
+    starts = np.array([len(p) - 7 for p in parts])
+    earlier, any_ = repeats.matched_starts(parts, starts, np.arange(len(parts)), 8)
+    windows = [p[i:i + 8] for p, n in zip(parts, starts) for i in range(n)]
+    times = Counter(windows)
+    assert any_.tolist() == [times[w] > 1 for w in windows]
+    assert earlier.tolist() == [windows.index(w) < i for i, w in enumerate(windows)]
+
+
 def test_packing_round_trip(documents, rows, empty):
     from tokenizers import Tokenizer
 

@@ -124,6 +124,38 @@ def test_longest_previous_factors():
     assert earlier.tolist() == [windows.index(w) < i for i, w in enumerate(windows)]
 
 
+def test_fullest_combination():
+    draw = random.Random(4)
+    for _ in range(200):
+        counts = {draw.randint(1, 20): draw.randint(1, 3) for _ in range(draw.randint(1, 5))}
+        capacity = draw.randint(max(counts), 40)
+        longest = max(counts)  # always part of the combination
+        reachable = {longest}
+        for length, times in (counts | {longest: counts[longest] - 1}).items():
+            reachable |= {r + length * n for r in reachable for n in range(times + 1) if r + length * n <= capacity}
+        chosen = packing.fullest_combination(counts, capacity)
+        assert longest in chosen and all(n <= counts[length] for length, n in chosen.items())
+        assert sum(length * n for length, n in chosen.items()) == max(reachable)
+
+
+@pytest.mark.parametrize("share", [0.4, 1.5, 1.9, 3.0])
+def test_targets_reshared(spark, share):
+    sizes, weights = {"a": 100, "b": 900, "c": 5000, "d": 40, "e": 0, None: 700}, [5.0, 2.0, 1.0]
+    names = sorted([s for s in sizes if s], key=str) + [None]
+    weight = {s: weights[i % 3] for i, s in enumerate(names)}
+    left, open_, target = share * sum(sizes.values()), set(names), {}
+    while open_:
+        unit = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if unit * weight[s] > 2 * sizes[s]}
+        target |= {s: 2.0 * sizes[s] if s in full else unit * weight[s] for s in open_}
+        if not full:
+            break
+        open_, left = open_ - full, left - sum(2 * sizes[s] for s in full)
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    for r in mixture.source_targets(table, weights, share, 2.0).collect():
+        assert math.isclose(r["target"], target[r["source"]], abs_tol=1e-6)
+
+
 def test_packing_round_trip(documents, rows, empty):
     from tokenizers import Tokenizer
 

@@ -74,9 +74,10 @@ class ToxicModel:
         places = [i for i, _ in marked] or [length // 2]
         odds = [np.exp([0.0, v + self.plain]) for _, v in marked] or [np.exp([0.0, self.plain])]
         cross = lambda gap: powers[min(gap, FORGET)]
-        forward, state, last = [], np.ones(2), -1
+        # No step leads to the first token; if it is plain, the chain starts from its odds.
+        forward, state, last = [], np.exp([0.0, self.plain]), 0
         for place, odd in zip(places, odds):
-            state = state @ cross(place - last - 1) @ (chain if place else np.eye(2)) * odd
+            state = (state @ cross(place - last - 1) @ chain if place else 1.0) * odd
             state, last = state / state.sum(), place
             forward.append(state)
         out, state, after = [], np.ones(2), length

@@ -19,15 +19,17 @@ from ratelake.sources.lake import Lake, SnapshotDiverged, WriteResult, _fs, data
 FORMAT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 #: Stands for null while a file is read; a character that text cannot hold, so that no value is taken for it.
 NULL = "\x00"
+#: Most records of a written file. One task reads a file from end to end.
+FILE_ROWS = 1_000_000
 
 
 class DeliveryRejected(ValueError):
     """A delivery does not have the declared columns."""
 
 
-def write_delivery(table: DataFrame, path: str) -> None:
-    """Write a table in the format that :func:`read_delivery` reads."""
-    table.write.options(**FORMAT, header="true", nullValue="", emptyValue='""').csv(path)
+def write_delivery(table: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write a table in the format that :func:`read_delivery` reads, at most ``file_rows`` records to a file."""
+    table.write.options(**FORMAT, header="true", nullValue="", emptyValue='""', maxRecordsPerFile=file_rows).csv(path)
 
 
 def header_of(spark: SparkSession, file: str) -> list[str]:

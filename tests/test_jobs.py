@@ -131,6 +131,14 @@ def test_text_delivery_keeps_every_value(spark):
     assert lake.dated_snapshot("bronze", "t", D1).count() == 12
 
 
+def test_text_delivery_bounds_its_files(spark):
+    table, path = spark.range(10).coalesce(1), tempfile.mkdtemp(prefix="run-") + "/in"
+    write_delivery(table, path, file_rows=3)
+    loaded = read_delivery(spark, path, table.schema)
+    assert sorted(r[0] for r in loaded.groupBy("_metadata.file_path").count().select("count").collect()) == [1, 3, 3, 3]
+    assert rows(loaded, "id") == [(i,) for i in range(10)]
+
+
 def test_reports(spark, folder):
     assert rows(report_queries.orphan_audit(spark, folder), "*") == [
         ("alunos", "diretorio_municipio", 2, 0), ("eventos_aceitos", "diretorio_municipio", 1, 0),

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ratelake.functions.flags import count_where, is_missing
 from ratelake.functions.rates import share
 
+#: Rows of a table whose keys one task holds to tell them apart.
+KEYS_PER_TASK = 1_000_000
+
 
 def quarantine_split(df: DataFrame, rules: list[tuple[str, Column]],
                      reason: str = "motivo_quarentena") -> tuple[DataFrame, DataFrame]:
@@ -28,14 +31,24 @@ def quarantine_split(df: DataFrame, rules: list[tuple[str, Column]],
     return approved, quarantined
 
 
+def dealt_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The key columns of a table, equal keys together, in partitions of about :data:`KEYS_PER_TASK` rows.
+
+    Where nearly every key is new, grouping them as they are scanned would hold all keys of a
+    file split in memory. Dealt first, a task holds no more of them however large the table is.
+    """
+    return df.select(*keys).repartition(df.count() // KEYS_PER_TASK + 1, *keys)
+
+
 def key_uniqueness(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     """Per table: rows and distinct key tuples (null equals null; no separator collisions)."""
     parts = []
     for name, df, keys in tables:
-        parts.append(df.agg(
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+        parts.append(per_key.agg(
             F.lit(name).alias("tabela"), F.lit(",".join(keys)).alias("chave"),
-            F.count(F.lit(1)).alias("linhas"),
-            F.count_distinct(F.struct(*keys)).alias("chaves_distintas")))
+            F.coalesce(F.sum("__rows"), F.lit(0)).alias("linhas"),
+            F.count(F.lit(1)).alias("chaves_distintas")))
     return reduce(DataFrame.unionByName, parts)
 
 

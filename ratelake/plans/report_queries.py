@@ -39,7 +39,7 @@ YEAR_TABLES = ["alunos", "municipio", "uf", "meta_alfabetizacao_municipio",
 def key_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows against distinct key tuples for every table with a documented key."""
     ind = Indicator(spark, folder)
-    tables = [(name, ind.table(name), keys) for name, keys in TABLE_KEYS]
+    tables = [(name, quality.dealt_by_key(ind.table(name), keys), keys) for name, keys in TABLE_KEYS]
     tables.append(("eventos_aceitos", ind.accepted, ["id_evento"]))
     return quality.key_uniqueness(tables)
 

@@ -10,6 +10,7 @@ from ratelake.jobs.bronze import batch_to_bronze, load_sources
 from ratelake.jobs.gold import GOLD_TABLE
 from ratelake.jobs.refresh import DONE, FAILED, SKIPPED, full_refresh, rebuild_day
 from ratelake.jobs.requarantine import reprocess_quarantine
+from ratelake.operators import quality
 from ratelake.plans import gold_queries, lake_queries, report_queries, stream_queries
 from ratelake.plans.indicator import quarantine_rules
 from ratelake.sources.lake import Lake, SnapshotMissing
@@ -139,6 +140,16 @@ def test_text_delivery_bounds_its_files(spark):
     assert rows(loaded, "id") == [(i,) for i in range(10)]
 
 
+def test_keys_are_told_apart_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    table = spark.createDataFrame([(i % 40 or None, str(i % 2)) for i in range(95)], "a int, b string")
+    dealt = quality.dealt_by_key(table, ["a", "b"])
+    parts = dealt.select("*", F.spark_partition_id().alias("part"))
+    assert dealt.rdd.getNumPartitions() == 10
+    assert parts.distinct().count() == table.distinct().count() == 40
+    assert rows(quality.key_uniqueness([("t", dealt, ["a", "b"]), ("none", table.limit(0), ["a"])]), "*") == [("none", "a", 0, 0), ("t", "a,b", 95, 40)]
+
+
 def test_reports(spark, folder):
     assert rows(report_queries.orphan_audit(spark, folder), "*") == [
         ("alunos", "diretorio_municipio", 2, 0), ("eventos_aceitos", "diretorio_municipio", 1, 0),

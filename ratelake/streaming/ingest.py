@@ -29,6 +29,7 @@ from __future__ import annotations
 import json
 import time
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,11 @@ class EventLog:
         (rows.withColumn(BATCH_COLUMN, F.lit(label)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).parquet(self.root))
 
+    def write_day(self, rows: DataFrame, route: str, day: date, label: str) -> None:
+        """Write rows of one route and processing date as the partition ``label``, as they come and unsorted."""
+        (rows.drop(C.EVENT_LOG_PARTITION, BATCH_COLUMN)
+         .write.parquet(f"{self.root}/rota={route}/{C.EVENT_LOG_PARTITION}={day}/{BATCH_COLUMN}={label}"))
+
     def finish(self, label: str, replaced: DataFrame) -> None:
         """Complete a rewrite: from here on readers see ``label`` and no longer the partitions ``replaced`` names."""
         (replaced.select("rota", C.EVENT_LOG_PARTITION, BATCH_COLUMN).distinct().coalesce(1)

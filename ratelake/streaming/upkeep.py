@@ -35,7 +35,8 @@ def compact(log: EventLog, file_bytes: int = FILE_BYTES) -> int:
     """Merge the accepted events of every processing date that lies in several files; returns the dates merged.
 
     Rows, their processing time and date stay as they are. A date of n files gets fewer
-    than n, of about ``file_bytes`` each. The new files are read back and compared
+    than n, of about ``file_bytes`` each. Rows go straight from old files to new ones, so a
+    task holds none of them. The new files are read back and compared
     with the old ones before readers see them. Dead letters are untouched.
     """
     events = log.rows(ROUTE_ACCEPTED)
@@ -44,12 +45,10 @@ def compact(log: EventLog, file_bytes: int = FILE_BYTES) -> int:
              .filter("n > 1").withColumn("n", F.least(F.col("n") - 1, F.ceil(F.col("size") / file_bytes)))).drop("size").collect()
     if not files:
         return 0
-    days = log.spark.createDataFrame(files, f"{C.EVENT_LOG_PARTITION} date, n bigint")
     old = events.filter(F.col(C.EVENT_LOG_PARTITION).isin([r[0] for r in files]))
-    merged = (old.join(days, C.EVENT_LOG_PARTITION).withColumn("part", F.pmod(F.xxhash64("id_evento"), F.col("n")))
-              .repartition(sum(r["n"] for r in files), C.EVENT_LOG_PARTITION, "part").drop("n", "part", BATCH_COLUMN))
     label = f"{REWRITTEN}{uuid.uuid4().hex}"
-    log.write(merged.withColumn("rota", F.lit(ROUTE_ACCEPTED)), label)
+    for day, n in files:
+        log.write_day(events.filter(F.col(C.EVENT_LOG_PARTITION) == day).coalesce(n), ROUTE_ACCEPTED, day, label)
     if contents(old) != contents(log.stored(ROUTE_ACCEPTED).filter(F.col(BATCH_COLUMN) == label)):
         raise CheckFailed("the merged events differ from those in the log, which stays as it was")
     log.finish(label, old.withColumn("rota", F.lit(ROUTE_ACCEPTED)))

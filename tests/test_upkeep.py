@@ -55,6 +55,20 @@ def test_compaction_keeps_rows_and_ids(spark, lake):
     assert [r for r in everything(log) if r[0] != "new"] == before
 
 
+def test_compaction_joins_whole_files(spark, lake):
+    for start in range(1, 50, 10):
+        deliver(spark, lake().source, [(f"{start}-{i}", 1, 700, 1) for i in range(8)], start)
+    lake(day="2026-01-01").drain()
+    log = lake().log
+    before = everything(log)
+    places = lambda: dict(log.rows(ROUTE_ACCEPTED).select("id_evento", "_metadata.file_path").collect())
+    old = places()
+    assert upkeep.compact(log, file_bytes=1) == 1 and everything(log) == before
+    # Events are not dealt anew over the merged files: those of one old file stay together.
+    new = places()
+    assert len({(old[i], new[i]) for i in old}) == len(set(old.values())) > len(set(new.values()))
+
+
 def test_stopped_compaction_changes_nothing(spark, lake, monkeypatch):
     for start in (1, 11):
         deliver(spark, lake().source, [(f"e{start}", 1, 700, 1)], start)

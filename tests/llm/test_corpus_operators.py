@@ -276,6 +276,21 @@ def test_speller_is_a_distribution():
     assert 0 < one + 10 ** speller.word(b"") < 1 and speller.word(b"ab") > speller.word(b"zq")
 
 
+def test_longer_spellings_are_counted_after_frequent_ones_only():
+    words, times = [b"ab", b"abc", b"xbc"], np.array([5, 3, 1])
+    whole = {size: dict(zip(keys.tolist(), n.tolist())) for size, keys, n in suffix_tree.context_counts(words, times)}
+    (size, keys, n), = suffix_tree.context_counts(words, times, 2, np.array([ord("b")], np.uint64))
+    after_b = {k: t for k, t in whole[2].items() if k >> 8 & 255 == ord("b")}
+    assert size == 2 and dict(zip(keys.tolist(), n.tolist())) == after_b and len(after_b) < len(whole[2])
+
+
+def test_filters_are_as_long_as_their_keys_need(spark):
+    keys = np.array([suffix_tree.word_hash(b"%d" % i) for i in range(2000)], np.uint64)
+    bits = suffix_tree.filter_of(spark.createDataFrame([(k,) for k in keys[:1000].view(np.int64).tolist()], "key long"))
+    assert bits.nbytes < 20_000 and suffix_tree.may_have(bits, keys[:1000]).all()
+    assert suffix_tree.may_have(bits, keys[1000:]).mean() < 0.1
+
+
 def test_languages(documents, empty):
     model = language.train(documents, F.col("doc_id") % 4 != 2)
     found = language.identify(documents, model).where("length(text) > 100 and doc_id < 60").collect()

@@ -1,6 +1,7 @@
 """The corpus pipeline keeps the documents' columns until the last stage."""
 
 import corpus_pipeline
+from ratelake.llm import personal_data
 
 
 def test_stages(spark, sf0001):
@@ -47,3 +48,16 @@ def test_last_stages(spark):
         assert parts[0][0] == 0 and parts[-1][1] <= 1024 and all(a[1] == b[0] for a, b in zip(parts, parts[1:]))
     for stage in (corpus_pipeline.mask_personal_data, corpus_pipeline.mix_sources, corpus_pipeline.pack_sequences):
         assert stage(spark, docs.limit(0), "").isEmpty()
+
+
+def test_masking_sends_texts_once(spark, capsys):
+    """Made-up personal data: one Python step gives the same texts as finding and masking one after the other."""
+    texts = [None, "", "nothing here", *[f"call +44 20 7946 {i:04} or write to ann{i}@mail.example.org" for i in range(60)]]
+    docs = spark.createDataFrame([(i, t, None if t is None else len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, "")
+    capsys.readouterr()
+    masked.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    apart = personal_data.mask(personal_data.find(docs, personal_data.train(docs)))
+    assert {r["doc_id"]: r["text"] for r in masked.collect()} == {r["doc_id"]: r["text"] for r in apart.collect()}

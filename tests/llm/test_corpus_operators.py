@@ -267,6 +267,24 @@ def test_likelihoods_follow_long_contexts(spark):
     assert found[0] > found[200] + 1 and found[1] > found[201] + 1
 
 
+def test_likelihoods_do_not_depend_on_groups(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(["a", "b", "c", f"w{i % 40}", f"once{i}"], [9, 5, 3, 2, 1], k=30)) for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in suffix_tree.score(rows, F.col("doc_id") % 5 != 0, group_tokens=n).collect()}
+                 for n in (100_000, 400))
+    monkeypatch.setattr(suffix_tree, "SENT_WORDS", 5)
+    few_sent = {r["doc_id"]: r["score"] for r in suffix_tree.score(rows, F.col("doc_id") % 5 != 0, group_tokens=400).collect()}
+    assert len(one) == 300
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-9) and math.isclose(one[i], few_sent[i], rel_tol=1e-9) for i in one)
+
+
+def test_long_unknown_words_are_unlikely(spark):
+    rows = spark.createDataFrame([(0, "some words"), (1, "x" * 3000)], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in suffix_tree.score(rows, F.col("doc_id") == 0).collect()}
+    assert -math.inf < found[1] < -1000
+
+
 def test_speller_is_a_distribution():
     words = [b"", b"a", b"ab", b"abb", b"b"]
     parts = list(suffix_tree.context_counts(words, np.array([5, 9, 4, 2, 7])))
